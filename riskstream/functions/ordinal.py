@@ -19,21 +19,29 @@ _LOCAL = "__ord_local"
 _BASE = "__ord_base"
 
 
-def ordinal(df: DataFrame, order: Sequence[Column], bucket: Column, name: str) -> DataFrame:
-    """Number the rows of ``df`` 1, 2, ... by ``order``.
+def ordinal(df: DataFrame, order: Sequence[Column], bucket: Column, name: str,
+            partition_by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of ``df`` 1, 2, ... by ``order`` (within each group of
+    ``partition_by`` when given).
 
     ``bucket`` must be monotone in ``order`` (rows of an earlier bucket come
     first). Ties in ``order`` are broken arbitrarily; pass a unique order for a
     deterministic result.
     """
+    groups = list(partition_by)
     with_bucket = df.withColumn(_BUCKET, bucket)
-    sizes = with_bucket.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
-    bases = sizes.select(
-        _BUCKET,
-        (F.sum("__n").over(Window.orderBy(_BUCKET)
-                           .rowsBetween(Window.unboundedPreceding, -1))).alias(_BASE))
+    sizes = with_bucket.groupBy(*groups, _BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = (Window.partitionBy(*groups).orderBy(_BUCKET) if groups
+               else Window.orderBy(_BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select(*groups, _BUCKET, F.sum("__n").over(earlier).alias(_BASE))
     local = with_bucket.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)))
-    return (local.join(F.broadcast(bases), _BUCKET)
+        _LOCAL, F.row_number().over(Window.partitionBy(*groups, _BUCKET).orderBy(*order)))
+    # Null-safe keys: a null group (such as an undated row) is a group too.
+    renamed = bases.select(*[F.col(c).alias(f"__b_{c}") for c in [*groups, _BUCKET]], _BASE)
+    cond = None
+    for c in [*groups, _BUCKET]:
+        term = local[c].eqNullSafe(renamed[f"__b_{c}"])
+        cond = term if cond is None else cond & term
+    return (local.join(renamed, cond)
             .withColumn(name, (F.coalesce(F.col(_BASE), F.lit(0)) + F.col(_LOCAL)).cast("long"))
-            .drop(_BUCKET, _LOCAL, _BASE))
+            .drop(_BUCKET, _LOCAL, _BASE, *[f"__b_{c}" for c in [*groups, _BUCKET]]))

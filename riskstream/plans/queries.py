@@ -397,3 +397,34 @@ def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_event_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_event_delay_percentiles(RiskData.open(spark, data_dir).valid)
+
+
+# ---------------------------------------------------------------- learned score
+
+
+def _scored_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskstream.operators import model
+    from riskstream.session import new_run_dir
+
+    data = RiskData.open(spark, data_dir)
+    try:
+        model_path = new_run_dir(spark, "fraud-model")
+    except RuntimeError:
+        model_path = None
+    return model.fraud_model_score(data.scored, data.tables.user_profiles,
+                                   data.tables.merchant_profiles, data.tables.chargebacks,
+                                   model_path=model_path)
+
+
+def fraud_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fraud score learned from chargeback labels, for every scored row."""
+    return _scored_with_model(spark, data_dir).select(*KEY, "transaction_id", "model_score")
+
+
+def alert_triage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's alerts ranked by learned fraud score."""
+    from riskstream.operators import model
+
+    scored = _scored_with_model(spark, data_dir)
+    ranked = model.alert_triage_ranking(scoring.alerts(scored))
+    return ranked.select(*KEY, "day", "priority", "model_score")
