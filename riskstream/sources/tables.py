@@ -18,6 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan over the cluster when it yields too few splits.
+
+    A large log normally arrives as many files and row groups, so its scan is
+    already parallel and is left alone. A log stored as a few large row groups
+    would keep decoding and everything before the first shuffle in a few
+    tasks; it is hash-partitioned on ``keys`` (deterministic, so a recomputed
+    task after an executor loss gets the same rows).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > target:
+        return df
+    return df.repartition(target, *keys)
+
+
 class Tables:
     """Lazy handles on the tables of one data folder."""
 
@@ -34,7 +49,7 @@ class Tables:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self.table("txn_messages")
+        return spread_scan(self.table("txn_messages"), ["partition", "offset"])
 
     @cached_property
     def micro_batches(self) -> DataFrame:
