@@ -12,7 +12,7 @@ meets only the few ranges that overlap its bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.functions.ordinal import ordinal
@@ -49,14 +49,18 @@ def batch_ranges(micro_batches: DataFrame) -> DataFrame:
                     "start_offset", "end_offset"))
 
 
-def bucket_width(ranges: DataFrame) -> Column:
-    """Offset bucket width: the lower quartile of non-empty range lengths."""
+def bucket_width(ranges: DataFrame) -> int:
+    """Offset bucket width: the lower quartile of non-empty range lengths.
+
+    One small aggregate over the control table of recorded ranges (one row
+    per batch and partition), read once so the join keys are plain literals.
+    """
     width = (ranges.where(F.col("end_offset") > F.col("start_offset"))
              .select(F.greatest(F.lit(1),
                                 F.coalesce(F.percentile_approx(
                                     F.col("end_offset") - F.col("start_offset"), 0.25, 1000),
-                                    F.lit(1))).cast("long")))
-    return width.scalar()
+                                    F.lit(1))).cast("long"))).first()[0]
+    return int(width)
 
 
 def assign_batches(rows: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
@@ -65,7 +69,7 @@ def assign_batches(rows: DataFrame, ranges: DataFrame, how: str = "inner") -> Da
     ``rows`` needs ``partition`` and ``offset``. With ``how="left"`` rows read
     by no batch are kept with null batch columns.
     """
-    width = bucket_width(ranges)
+    width = F.lit(bucket_width(ranges))
     first = F.floor(F.col("start_offset") / width)
     last = F.floor((F.col("end_offset") - 1) / width)
     chunk_start = F.explode(F.sequence(first, last, F.lit(_CHUNK).cast("long")))

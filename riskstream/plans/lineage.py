@@ -16,6 +16,15 @@ from riskstream.operators import batches, decode, scoring
 from riskstream.sources.tables import Tables
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 class RiskData:
     def __init__(self, tables: Tables):
         self.tables = tables
@@ -41,15 +50,24 @@ class RiskData:
 
     @cached_property
     def ranges(self) -> DataFrame:
-        return batches.batch_ranges(self.tables.micro_batches)
+        """Batch offset ranges, materialised once.
+
+        They derive from the small control table of recorded batches but feed
+        several subqueries and join sides; a reliable checkpoint in the shared
+        folder cuts that lineage (and survives executor loss).
+        """
+        return _materialise(batches.batch_ranges(self.tables.micro_batches))
 
     @cached_property
     def batches(self) -> DataFrame:
-        return batches.distinct_batches(self.tables.micro_batches)
+        return _materialise(batches.distinct_batches(self.tables.micro_batches))
 
     @cached_property
     def membership(self) -> DataFrame:
-        return batches.batch_membership(self.tables.messages, self.tables.micro_batches)
+        return (batches.assign_batches(self.tables.messages.select("partition", "offset"),
+                                       self.ranges)
+                .select("partition", "offset", "checkpoint_id", "batch_id", "batch_seq",
+                        "trigger_time"))
 
     @cached_property
     def batched(self) -> DataFrame:
