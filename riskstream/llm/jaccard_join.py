@@ -59,7 +59,7 @@ def size_classes(numerator: int, denominator: int) -> tuple[np.ndarray, list[tup
         differing = 2 * (high - 1) * (denominator - numerator) // (denominator + numerator)
         wanted = differing + 1 + SPARE_PARTS
         empty = wanted * math.exp(-least / wanted)
-        spare = int(empty + 2 * math.sqrt(empty))
+        spare = int(empty + max(2, min(6, 1 + empty)) * math.sqrt(empty))
         parts.append((wanted + spare if differing else 0, spare))
     return np.array(edges), parts
 
@@ -103,6 +103,34 @@ def _sets(batches: Iterator[pd.DataFrame], words: int, numerator: int, denominat
                             "parts": parts})
 
 
+def similar_groups(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Put each candidate into a ``group`` of about ``GROUP_SHINGLES`` shingles.
+
+    A document goes with the smallest id that it meets in any of its parts.
+    What these ids meet in turn joins small groups of one large cluster, so
+    that few groups have to be compared with each other. Grouping only decides
+    where documents are compared, not which.
+    """
+    labels = members.withColumn("label", F.col("doc_id"))
+    for turn in range(3):
+        least = labels.groupBy("part").agg(F.min("label").alias("least"))
+        found = stored(members.join(least, "part").groupBy("doc_id").agg(
+            F.min("least").alias("label")), "hubs")
+        labels = members.join(found, "doc_id")
+        if not turn:
+            hubs = found.withColumnRenamed("label", "hub")
+    placed = stored(hubs.join(found, "doc_id").join(sizes, "doc_id"), "placed")
+    pieces = lambda total: F.ceil(total / GROUP_SHINGLES)
+    per_hub = placed.groupBy("hub").agg(F.sum("n_shingles").alias("size"),
+                                        F.min("label").alias("cluster"))
+    clusters = per_hub.groupBy("cluster").agg(pieces(F.sum("size")).alias("bins"))
+    per_hub = per_hub.join(clusters, "cluster").withColumn("pieces", pieces(F.col("size")))
+    large = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "pieces"))
+    small = F.xxhash64(F.lit("cluster"), "cluster", F.pmod(F.xxhash64("hub"), "bins"))
+    return placed.join(per_hub.drop("size"), "hub").select(
+        "doc_id", F.when(F.col("pieces") > 1, large).otherwise(small).alias("group"))
+
+
 def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of candidates, and the pairs of groups that have a part in common.
 
@@ -123,13 +151,7 @@ def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Dat
             .where(F.col("place") > SPARE_PARTS).drop("place"))
     members = stored(pairs.union(shared.where(F.col("n") <= FREQUENT).union(left)
                                  .select("part", "doc_id")), "candidates")
-    first = members.groupBy("part").agg(F.min("doc_id").alias("hub"))
-    hubs = members.join(first, "part").groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    hubs = stored(hubs.join(sizes, "doc_id"), "hubs")
-    pieces = hubs.groupBy("hub").agg(
-        F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("pieces"))
-    groups = stored(hubs.join(pieces, "hub").select("doc_id", F.xxhash64(
-        "hub", F.pmod(F.xxhash64("doc_id"), "pieces")).alias("group")), "groups")
+    groups = stored(similar_groups(members, sizes), "groups")
     held = members.join(groups, "doc_id").select("part", "group").distinct()
     other = held.select("part", F.col("group").alias("other"))
     met = held.join(other, "part").where(F.col("group") <= F.col("other"))
