@@ -10,7 +10,9 @@ sequence of a file is padded.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from zlib import crc32
@@ -28,24 +30,60 @@ from riskstream.session import new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+END = array("H", [END_ID]).tobytes()
 SEQUENCE, SEQUENCES_PER_BATCH = 1024, 256
 
 SCHEMA = pa.schema([("input_ids", pa.list_(pa.uint16(), SEQUENCE)),
-                    ("attention_mask", pa.list_(pa.uint8(), SEQUENCE))])
+                    ("attention_mask", pa.list_(pa.bool_(), SEQUENCE))])
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 MANIFEST = "path string, first_id bigint, n_tokens bigint"
 
 
+#: The tokenizer's split of Latin-1 text, with its spaces, letters and numbers spelt out.
+LATIN = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+| ?[0-9²³¹¼½¾]+"
+    r"| ?[^\t-\r \x85\xa0A-Za-zªµºÀ-ÖØ-öø-ÿ0-9²³¹¼½¾]+"
+    r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+")
+#: Texts with control or further characters, or with what may be a special token.
+OTHER = re.compile(r"[\x00-\x08\x0E-\x1F\x7F\u0100-\U0010FFFF]|<[|]")
+#: Encoded words that a worker keeps; beyond it, it starts afresh.
+MAX_WORDS = 1_000_000
+
+
+class WordEncoder:
+    """Encodes texts with the tokenizer, each distinct word of plain text once."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("H", e.ids).tobytes() for e in found]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as unsigned 16-bit integers."""
+        parts = [None if OTHER.search(t) else LATIN.findall(t) for t in texts]
+        if len(self.words) > MAX_WORDS:
+            self.words.clear()
+        new = [*set().union(*filter(None, parts)).difference(self.words)]
+        self.words.update(zip(new, self._encode(new)))
+        whole = iter(self._encode([t for t, part in zip(texts, parts) if part is None]))
+        known = self.words.__getitem__
+        return [next(whole) if part is None else b"".join(map(known, part)) for part in parts]
+
+
 @lru_cache(maxsize=1)
-def tokenizer(path: str) -> Tokenizer:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(path)
+def encoder(path: str) -> WordEncoder:
+    """The encoder of this worker; its words serve all tasks that it runs."""
+    return WordEncoder(path)
 
 
 def record_batch(ids: np.ndarray) -> pa.RecordBatch:
     """Ids as whole sequences; what the last one lacks is padded and masked."""
-    mask = np.zeros(-(-len(ids) // SEQUENCE) * SEQUENCE, np.uint8)
-    mask[:len(ids)] = 1
+    mask = np.zeros(-(-len(ids) // SEQUENCE) * SEQUENCE, bool)
+    mask[:len(ids)] = True
     padded = np.zeros(len(mask), np.uint16)
     padded[:len(ids)] = ids
     return pa.record_batch([pa.FixedSizeListArray.from_arrays(pa.array(x), SEQUENCE)
@@ -61,11 +99,9 @@ def _write(batches: Iterator[pd.DataFrame], folder: str, tokenizer_file: str
     doc_ids, lengths, waiting, held = [], [], [], 0
     with store.open_output_stream(f"{path}.arrow") as out, pa.ipc.new_file(out, SCHEMA) as writer:
         for batch in batches:
-            found = tokenizer(tokenizer_file).encode_batch_fast(batch["text"].tolist(),
-                                                                add_special_tokens=False)
             doc_ids += batch["doc_id"].tolist()
-            for encoding in found:
-                ids = np.array([*encoding.ids, END_ID], np.uint16)
+            for encoded in encoder(tokenizer_file).encode(batch["text"].tolist()):
+                ids = np.frombuffer(encoded + END, np.uint16)
                 lengths.append(len(ids))
                 waiting.append(ids)
                 held += len(ids)
@@ -96,14 +132,14 @@ class TokenFile:
         self.reader = pa.ipc.open_file(opened(f"{own}.arrow"))
         self.index = pa.ipc.open_file(opened(f"{own}.index.arrow")).read_all()
 
-    def batch(self, number: int, column: int = 0) -> np.ndarray:
-        return self.reader.get_batch(number).column(column).flatten().to_numpy()
+    def batch(self, number: int) -> np.ndarray:
+        return self.reader.get_batch(number).column(0).flatten().to_numpy()
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of one sequence, without copying them."""
         batch, row = divmod(number, SEQUENCES_PER_BATCH)
-        part = slice(row * SEQUENCE, (row + 1) * SEQUENCE)
-        return self.batch(batch)[part], self.batch(batch, 1)[part]
+        ids, mask = self.reader.get_batch(batch).columns
+        return ids[row].values.to_numpy(), mask[row].values
 
     def tokens(self, start: int, count: int) -> np.ndarray:
         """Ids ``start`` to ``start + count`` of the file."""
