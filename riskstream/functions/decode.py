@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskstream.schemas import TRANSACTION_SCHEMA
 
@@ -21,10 +22,19 @@ def payload_text(value: Column) -> Column:
 def decode_payload(text: Column) -> Column:
     """Permissive JSON decode against the fixed transaction schema.
 
-    Broken, empty or non-object payloads give a struct of nulls; unknown
-    fields are ignored; a quoted 'NaN' amount becomes NaN.
+    The result is an array with the decoded object, or an empty one if the
+    text is anything but a single object: broken, empty, or an object with
+    text after it. Unknown fields are ignored. Reading the text as the content
+    of an array is what shows whether something follows the object.
     """
-    return F.from_json(text, TRANSACTION_SCHEMA, {"mode": "PERMISSIVE"})
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                         ArrayType(TRANSACTION_SCHEMA), {"mode": "PERMISSIVE"})
+    return F.flatten(F.filter(F.array(listed), lambda found: F.size(found) == 1))
+
+
+def decoded_amount(amount: Column) -> Column:
+    """A decoded amount; quoted text other than 'NaN' is no number."""
+    return F.when(F.abs(amount) != F.lit(float("inf")), amount)
 
 
 def parse_event_time(text: Column) -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.functions.decode import decode_payload, parse_event_time, payload_text, utc_date
+from riskstream.functions.decode import (
+    decode_payload, decoded_amount, parse_event_time, payload_text, utc_date,
+)
 from riskstream.schemas import (
     DECODED_COLUMNS, ID_FIELDS, LANDED_COLUMNS, QUARANTINE_COLUMNS, TRANSACTION_FIELDS,
 )
@@ -24,11 +26,14 @@ def decode_messages(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     """
     text = payload_text(F.col("value"))
     extra = [text.alias("raw"), F.col("value")] if keep_raw else []
+    # A generator stands between the decoding and later filters, so that a
+    # filter on a decoded field can't be pushed down and decode once more.
     decoded = messages.select(
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("msg_time"),
-        decode_payload(text).alias("payload"), *extra)
-    fields = [F.col(f"payload.{name}").alias(name) for name in TRANSACTION_FIELDS
-              if name != "timestamp"]
+        F.explode_outer(decode_payload(text)).alias("payload"), *extra)
+    fields = [(decoded_amount(F.col("payload.amount")) if name == "amount"
+               else F.col(f"payload.{name}")).alias(name)
+              for name in TRANSACTION_FIELDS if name != "timestamp"]
     raw_cols = ["raw", "value"] if keep_raw else []
     return decoded.select(
         "partition", "offset", "msg_time", *fields,

@@ -112,8 +112,9 @@ def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     bounds = messages.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
     first_hour = F.date_trunc("hour", F.col("lo")) + F.expr("INTERVAL 1 HOUR")
     last_hour = F.date_trunc("hour", F.col("hi"))
-    hours = bounds.select(F.explode(F.sequence(first_hour, last_hour,
-                                               F.expr("INTERVAL 1 HOUR"))).alias("as_of"))
+    hours = (bounds.where(first_hour <= last_hour)
+             .select(F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR")))
+                     .alias("as_of")))
     hour_list = hours.select(F.collect_list("as_of")).scalar()
 
     def ceil_hour(ts: Column) -> Column:

@@ -73,7 +73,7 @@ def enrich_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk scores each scored row's micro-batch sees."""
     data = RiskData.open(spark, data_dir)
-    return (enrich.batch_risk_scores(data.scored, data.tables.user_profiles,
+    return (enrich.batch_risk_scores(data.batched, data.tables.user_profiles,
                                      data.tables.merchant_profiles)
             .select(*KEY, "checkpoint_id", "batch_id", "risk_score_user", "risk_score_merchant"))
 
@@ -83,28 +83,28 @@ def batch_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's staged update per user."""
-    return (profiles.user_batch_profile(RiskData.open(spark, data_dir).scored)
+    return (profiles.user_batch_profile(RiskData.open(spark, data_dir).batched)
             .select("checkpoint_id", "batch_id", *USER_PROFILE_COLUMNS))
 
 
 def merchant_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's staged update per merchant."""
-    return (profiles.merchant_batch_profile(RiskData.open(spark, data_dir).scored)
+    return (profiles.merchant_batch_profile(RiskData.open(spark, data_dir).batched)
             .select("checkpoint_id", "batch_id", *MERCHANT_PROFILE_COLUMNS))
 
 
-def _first_batch(data: RiskData) -> DataFrame:
-    return data.batches.where(F.col("batch_seq") == 1).select("checkpoint_id", "batch_id")
+def _one_batch(data: RiskData, checkpoint_id: str | None, batch_id: int | None) -> DataFrame:
+    """Valid rows of one batch, by default the first; no other batch is assigned or grouped."""
+    chosen = (F.col("batch_seq") == 1 if checkpoint_id is None else
+              (F.col("checkpoint_id") == checkpoint_id) & (F.col("batch_id") == batch_id))
+    return batches.assign_batches(data.valid, data.ranges.where(chosen), "inner")
 
 
 def upsert_user_profiles(spark: SparkSession, data_dir: str, checkpoint_id: str | None = None,
                          batch_id: int | None = None) -> DataFrame:
     """User profiles after merging one batch (default: the first batch)."""
     data = RiskData.open(spark, data_dir)
-    updates = profiles.user_batch_profile(data.scored)
-    chosen = (_first_batch(data) if checkpoint_id is None else
-              spark.createDataFrame([(checkpoint_id, batch_id)], "checkpoint_id string, batch_id long"))
-    updates = updates.join(F.broadcast(chosen), ["checkpoint_id", "batch_id"], "left_semi")
+    updates = profiles.user_batch_profile(_one_batch(data, checkpoint_id, batch_id))
     return profiles.upsert_user_profiles(data.tables.user_profiles, updates)
 
 
@@ -113,10 +113,7 @@ def upsert_merchant_profiles(spark: SparkSession, data_dir: str,
                              batch_id: int | None = None) -> DataFrame:
     """Merchant profiles after merging one batch (default: the first batch)."""
     data = RiskData.open(spark, data_dir)
-    updates = profiles.merchant_batch_profile(data.scored)
-    chosen = (_first_batch(data) if checkpoint_id is None else
-              spark.createDataFrame([(checkpoint_id, batch_id)], "checkpoint_id string, batch_id long"))
-    updates = updates.join(F.broadcast(chosen), ["checkpoint_id", "batch_id"], "left_semi")
+    updates = profiles.merchant_batch_profile(_one_batch(data, checkpoint_id, batch_id))
     return profiles.upsert_merchant_profiles(data.tables.merchant_profiles, updates)
 
 
@@ -124,24 +121,24 @@ def final_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """User profiles after every batch merged in order."""
     data = RiskData.open(spark, data_dir)
     return profiles.final_user_profiles(data.tables.user_profiles,
-                                        profiles.user_batch_profile(data.scored))
+                                        profiles.user_batch_profile(data.batched))
 
 
 def final_merchant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant profiles after every batch merged in order."""
     data = RiskData.open(spark, data_dir)
     return profiles.final_merchant_profiles(data.tables.merchant_profiles,
-                                            profiles.merchant_batch_profile(data.scored))
+                                            profiles.merchant_batch_profile(data.batched))
 
 
 def cumulative_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling per-user statistics over every scored row."""
-    return reports.cumulative_user_profiles(RiskData.open(spark, data_dir).scored)
+    return reports.cumulative_user_profiles(RiskData.open(spark, data_dir).batched)
 
 
 def cumulative_merchant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling per-merchant statistics over every scored row."""
-    return reports.cumulative_merchant_profiles(RiskData.open(spark, data_dir).scored)
+    return reports.cumulative_merchant_profiles(RiskData.open(spark, data_dir).batched)
 
 
 # ---------------------------------------------------------------- behaviour
@@ -224,7 +221,7 @@ def rapid_vs_velocity_agreement(spark: SparkSession, data_dir: str) -> DataFrame
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scored-transaction count, and whether it is above zero."""
-    return health.row_count_check(RiskData.open(spark, data_dir).scored)
+    return health.row_count_check(RiskData.open(spark, data_dir).batched)
 
 
 def freshness_gap(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

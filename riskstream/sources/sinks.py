@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_PARTITIONS = ["checkpoint_id", "batch_id"]
 
@@ -20,10 +21,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
+def overwrite_table(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
 def overwrite_batch(df: DataFrame, path: str) -> None:
     overwrite_partitions(df, path, BATCH_PARTITIONS)
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table of batches back with its own column types, also if no batch had rows."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
