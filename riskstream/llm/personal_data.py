@@ -35,7 +35,7 @@ CANDIDATE = re.compile(r"\S*@\S*|\+?[(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
 #: Documents from which the weights are learnt, at most.
 SAMPLE_ROWS = 2000
 #: Log-odds by which tokens of the same content favour the same label.
-SKIP_WEIGHT = 6.0
+SKIP_WEIGHT = 8.0
 ROUNDS, LEAST_BELIEF = 10, 0.9
 
 
