@@ -29,6 +29,12 @@ def overwrite_batch(df: DataFrame, path: str) -> None:
     overwrite_partitions(df, path, BATCH_PARTITIONS)
 
 
+def replace_batch(df: DataFrame, path: str, checkpoint_id: str, batch_id: int) -> None:
+    """Write ``df`` as the whole partition of one batch."""
+    (df.drop(*BATCH_PARTITIONS).write.mode("overwrite")
+     .parquet(f"{path}/checkpoint_id={checkpoint_id}/batch_id={batch_id}"))
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table of batches back with its own column types, also if no batch had rows."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
