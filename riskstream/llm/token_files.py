@@ -131,9 +131,13 @@ class TokenFile:
         opened = (lambda p: pa.memory_map(p)) if local else store.open_input_file
         self.reader = pa.ipc.open_file(opened(f"{own}.arrow"))
         self.index = pa.ipc.open_file(opened(f"{own}.index.arrow")).read_all()
+        self.opened: tuple[int, np.ndarray] | None = None
 
     def batch(self, number: int) -> np.ndarray:
-        return self.reader.get_batch(number).column(0).flatten().to_numpy()
+        """Ids of one record batch; the last one stays open for the next document."""
+        if self.opened is None or self.opened[0] != number:
+            self.opened = number, self.reader.get_batch(number).column(0).flatten().to_numpy()
+        return self.opened[1]
 
     def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of one sequence, without copying them."""
