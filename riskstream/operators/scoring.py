@@ -43,13 +43,17 @@ def scored_record(scored: DataFrame) -> DataFrame:
 
 
 def alerts(scored: DataFrame) -> DataFrame:
-    """One classified alert per scored row that either rule flags."""
+    """One classified alert per scored row that either rule flags.
+
+    Alerts carry the learned ``model_score`` of rows that have one, else 0.
+    """
     high, rapid = F.col("fraud_high_amount"), F.col("fraud_rapid_txn")
+    score = F.col("model_score") if "model_score" in scored.columns else F.lit(0.0)
     return (scored.where(F.col("is_fraud") == 1)
             .withColumn("fraud_type", rules.alert_type(high, rapid))
             .withColumn("severity", rules.alert_severity(rapid))
             .withColumn("created_at", F.col("timestamp"))
-            .withColumn("model_score", F.lit(0.0)))
+            .withColumn("model_score", score))
 
 
 def alert_record(alert_rows: DataFrame) -> DataFrame:

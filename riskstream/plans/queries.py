@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.operators import (
-    approx, batches, behaviour, decode, delivery, enrich, health, history, labels, profiles,
-    publish, reports, scoring, validation,
+    approx, batches, behaviour, decode, delivery, enrich, health, history, labels, model,
+    notifications, profiles, publish, reports, scoring, validation,
 )
 from riskstream.plans.lineage import RiskData
 from riskstream.schemas import DECODED_COLUMNS, MERCHANT_PROFILE_COLUMNS, USER_PROFILE_COLUMNS
+from riskstream.session import new_run_dir
+from riskstream.sources import sinks
 
 KEY = ["partition", "offset"]
 
@@ -32,9 +34,19 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
     return decode.quarantine(RiskData.open(spark, data_dir).decoded_raw)
 
 
-def land_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid decoded transactions in the landed layout, with the event date."""
-    return decode.landed(RiskData.open(spark, data_dir).valid)
+def land_valid_transactions(spark: SparkSession, data_dir: str,
+                            root: str | None = None) -> DataFrame:
+    """Valid transactions, from the table by event date that this job writes.
+
+    Messages without an id go to a quarantine table beside it. Both tables below
+    ``root`` (by default a folder of their own) are replaced by a re-run.
+    """
+    root = root or new_run_dir(spark, "landed-batch")
+    data = RiskData.open(spark, data_dir)
+    landed = decode.landed(data.valid)
+    sinks.overwrite_table(landed, f"{root}/landed", ["event_date"])
+    sinks.overwrite_table(decode.quarantine(data.decoded_raw), f"{root}/quarantine")
+    return sinks.read_batches(spark, f"{root}/landed", landed.schema)
 
 
 def publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,6 +351,24 @@ def merchant_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.merchant_alert_rates(data.scored, data.tables.merchant_profiles)
 
 
+def merchant_risk_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and day, alert rate against the seeded risk score."""
+    data = RiskData.open(spark, data_dir)
+    return reports.merchant_risk_drift(data.scored, data.tables.merchant_profiles)
+
+
+def alert_notifications(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One notification per burst of high-severity alerts, from the table to send from.
+
+    The table at ``path`` (by default in a folder of its own) is replaced, so a
+    re-run adds no notification twice.
+    """
+    path = path or f"{new_run_dir(spark, 'notifications')}/notifications"
+    found = notifications.alert_notifications(RiskData.open(spark, data_dir).alerts)
+    sinks.overwrite_table(found, path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def country_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_device_mix(RiskData.open(spark, data_dir).scored)
 
@@ -354,9 +384,14 @@ def profile_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.profile_coverage_report(enriched)
 
 
-def profile_seed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_seed_validation(spark: SparkSession, data_dir: str,
+                            path: str | None = None) -> DataFrame:
+    """Seeded profiles with a problem, from the quarantine table that this job replaces."""
+    path = path or f"{new_run_dir(spark, 'seed-validation')}/quarantine"
     t = RiskData.open(spark, data_dir).tables
-    return validation.profile_seed_validation(t.user_profiles, t.merchant_profiles)
+    found = validation.profile_seed_validation(t.user_profiles, t.merchant_profiles)
+    sinks.overwrite_table(found, path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- labels
@@ -367,6 +402,12 @@ def alert_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.alert_precision_recall(data.scored, data.alerts, data.tables.chargebacks)
 
 
+def rule_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and confirmed fraud that other rule limits would have given."""
+    data = RiskData.open(spark, data_dir)
+    return labels.rule_limit_backtest(data.batched, data.tables.chargebacks)
+
+
 def chargeback_rate_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RiskData.open(spark, data_dir)
     return labels.chargeback_rate_by_merchant(data.valid, data.tables.chargebacks)
@@ -399,29 +440,24 @@ def approx_event_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 # ---------------------------------------------------------------- learned score
 
 
-def _scored_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from riskstream.operators import model
-    from riskstream.session import new_run_dir
-
+def _scored_with_model(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Scored rows with their learned score; the model is kept below ``root``."""
     data = RiskData.open(spark, data_dir)
-    try:
-        model_path = new_run_dir(spark, "fraud-model")
-    except RuntimeError:
-        model_path = None
     return model.fraud_model_score(data.scored, data.tables.user_profiles,
                                    data.tables.merchant_profiles, data.tables.chargebacks,
-                                   model_path=model_path)
+                                   model_path=f"{root}/model")
 
 
 def fraud_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud score learned from chargeback labels, for every scored row."""
-    return _scored_with_model(spark, data_dir).select(*KEY, "transaction_id", "model_score")
+    scored = _scored_with_model(spark, data_dir, new_run_dir(spark, "fraud-model"))
+    return scored.select(*KEY, "transaction_id", "model_score")
 
 
 def alert_triage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's alerts ranked by learned fraud score."""
-    from riskstream.operators import model
-
-    scored = _scored_with_model(spark, data_dir)
-    ranked = model.alert_triage_ranking(scoring.alerts(scored))
-    return ranked.select(*KEY, "day", "priority", "model_score")
+    """Each day's alerts ranked by learned fraud score, from the alert table it writes."""
+    root = new_run_dir(spark, "alert-triage")
+    alerts = scoring.alert_record(scoring.alerts(_scored_with_model(spark, data_dir, root)))
+    sinks.overwrite_batch(alerts, f"{root}/fraud_alerts")
+    stored = sinks.read_batches(spark, f"{root}/fraud_alerts", alerts.schema)
+    return model.alert_triage_ranking(stored).select(*KEY, "day", "priority", "model_score")
