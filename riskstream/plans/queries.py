@@ -49,10 +49,13 @@ def land_valid_transactions(spark: SparkSession, data_dir: str,
     return sinks.read_batches(spark, f"{root}/landed", landed.schema)
 
 
-def publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid transactions encoded back into keyed JSON messages."""
+def publish_json(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Valid transactions as JSON messages keyed by user, from the table it replaces."""
+    path = path or f"{new_run_dir(spark, 'published')}/messages"
     valid = RiskData.open(spark, data_dir).valid
-    return publish.encode_messages(valid).select(*KEY, "key", "value")
+    messages = publish.encode_messages(valid).select(*KEY, "key", "value")
+    sinks.overwrite_table(messages, path)
+    return spark.read.schema(messages.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- scoring

@@ -103,6 +103,12 @@ def test_landing_again_adds_nothing(spark, small_log):
         assert spark.read.parquet(f"{small_log}/batch/quarantine").count() == 2
 
 
+def test_published_messages_keep_their_key(spark, small_log):
+    for _ in range(2):
+        rows = q.publish_json(spark, small_log, f"{small_log}/out").collect()
+        assert [(r["key"], json.loads(r["value"])["transaction_id"]) for r in rows] == [("u", "t1")]
+
+
 def test_learned_score_ranks_fraud_first(spark, data_root, scratch):
     """Held-out ranking quality, and equal scores from the stored model."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
