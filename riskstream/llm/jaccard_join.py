@@ -58,12 +58,31 @@ def size_classes(numerator: int, denominator: int) -> tuple[np.ndarray, list[tup
     for least, low, high in zip([1, *edges], edges, edges[1:]):
         differing = 2 * (high - 1) * (denominator - numerator) // (denominator + numerator)
         wanted = differing + 1 + SPARE_PARTS
-        empty = wanted * math.exp(-least / wanted)
-        spare = int(empty + max(2, min(6, 1 + empty)) * math.sqrt(empty))
+        spare = _spare(wanted, least)
         parts.append((wanted + spare if differing else 0, spare))
     return np.array(edges), parts
 
 
+def _spare(wanted: int, least: int) -> int:
+    """Parts to add to ``wanted`` so that as many may be empty in a set of ``least`` members.
+
+    Added parts may be empty too. So what has to stay small is the number of
+    choices of one more empty part than were spared, as expected over all
+    parts; the larger the sets, the smaller.
+    """
+    empty = wanted * math.exp(-least / wanted)
+    spare = int(empty + max(2, min(6, 1 + empty)) * math.sqrt(empty))
+
+    def choices() -> float:
+        parts = wanted + spare
+        return (math.lgamma(parts + 1) - math.lgamma(spare + 2) - math.lgamma(wanted)
+                + least * math.log((wanted - 1) / parts))
+
+    while choices() > math.log(64 / wanted) and spare < 2 * wanted:
+        spare += 1 + spare // 100
+    return spare
+
+
 def part_signatures(shingles: np.ndarray, numerator: int, denominator: int) -> np.ndarray:
     """One number per part of a set; equal numbers stand for equal parts.
 

@@ -120,6 +120,19 @@ def test_similar_documents_equal_brute_force(spark):
             (i, len(s), find(i)) for i, s in enumerate(sets)]
 
 
+def test_parts_of_long_documents_have_few_signatures():
+    rng = np.random.default_rng(4)
+    edges, classes = jaccard_join.size_classes(4, 5)
+    for least in (700, 5_000, 25_000, 31_000, 50_000, 1_000_000):
+        own = int(np.searchsorted(edges, least))
+        shingles = np.unique(rng.integers(0, 1 << 63, edges[own], dtype=np.uint64))
+        for count, spare in classes[own:own + 2]:
+            empty = count - len(np.unique(shingles % np.uint64(count)))
+            assert math.comb(empty, spare + 1) < 1000
+        found = jaccard_join.part_signatures(shingles, 4, 5)
+        assert len(found) < sum(count for count, _ in classes[own:own + 2]) + 2000
+
+
 def test_benchmark_windows(spark):
     item = "One two, three four five six seven eight nine ten eleven"
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, "Short-item!"), (3, None),
