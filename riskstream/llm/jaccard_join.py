@@ -11,18 +11,21 @@ The join is exact. It runs in three steps:
    document with the union of a few similar ones, and only the members of
    unions that qualify are compared.
 
-Only links that connect something new are kept, so a large group of copies
-yields about as many links as it has members.
+Every link counts for the two documents that it joins. Only links that connect
+something new are kept themselves, so a large group of copies yields about as
+many of them as it has members.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import blake2b
 from itertools import combinations, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -110,20 +113,24 @@ def part_signatures(shingles: np.ndarray, numerator: int, denominator: int) -> n
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _sets(batches: Iterator[pd.DataFrame], words: int, numerator: int, denominator: int
           ) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sizes, digests, parts = [], [], []
         for shingles in shingle_sets([t.encode() for t in batch["text"]], words):
             sizes.append(len(shingles))
-            digests.append(blake2b(shingles.tobytes(), digest_size=16).digest())
+            digests.append(_digest(shingles))
             parts.append(part_signatures(shingles, numerator, denominator).view(np.int64))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests,
                             "parts": parts})
 
 
 def similar_groups(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Put each candidate into a ``group`` of about ``GROUP_SHINGLES`` shingles.
+    """Put each candidate of ``sizes`` into a ``group`` of about ``GROUP_SHINGLES`` shingles.
 
     A document goes with the smallest id that it meets in any of its parts.
     What these ids meet in turn joins small groups of one large cluster, so
@@ -147,7 +154,8 @@ def similar_groups(members: DataFrame, sizes: DataFrame) -> DataFrame:
     large = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "pieces"))
     small = F.xxhash64(F.lit("cluster"), "cluster", F.pmod(F.xxhash64("hub"), "bins"))
     return placed.join(per_hub.drop("size"), "hub").select(
-        "doc_id", F.when(F.col("pieces") > 1, large).otherwise(small).alias("group"))
+        "doc_id", "digests", "copies",
+        F.when(F.col("pieces") > 1, large).otherwise(small).alias("group"))
 
 
 def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,8 +168,9 @@ def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Dat
     """
     counted = stored(parts.groupBy("part").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low < high"), "equal-parts")
-    pairs = counted.where("n = 2").select("part", F.explode(F.array("low", "high")).alias("doc_id"))
+        .where("n > 1"), "equal-parts")
+    pairs = counted.where("n = 2").select(
+        "part", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id"))
     shared = stored(parts.join(sized(counted.where("n > 2").select("part", "n")), "part"),
                     "frequent-parts")
     most = Window.partitionBy("doc_id", F.col("part").bitwiseAND(255)).orderBy(
@@ -171,7 +180,7 @@ def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Dat
     members = stored(pairs.union(shared.where(F.col("n") <= FREQUENT).union(left)
                                  .select("part", "doc_id")), "candidates")
     groups = stored(similar_groups(members, sizes), "groups")
-    held = members.join(groups, "doc_id").select("part", "group").distinct()
+    held = members.join(groups.select("doc_id", "group"), "doc_id").select("part", "group").distinct()
     other = held.select("part", F.col("group").alias("other"))
     met = held.join(other, "part").where(F.col("group") <= F.col("other"))
     return groups, met.select("group", "other").distinct()
@@ -219,50 +228,87 @@ def _places(tokens: np.ndarray, query: np.ndarray) -> np.ndarray:
     return at[tokens[at] == query]
 
 
-def links_between(ids: list[int], sets: list[np.ndarray], others: list[int],
-                  other_sets: list[np.ndarray], numerator: int, denominator: int
-                  ) -> list[tuple[int, int]]:
-    """Links of one group with another (or itself), enough to connect what is similar."""
-    root = {i: i for i in [*ids, *others]}
+class Side(NamedTuple):
+    """The distinct texts of one group: id, digest, number of copies and shingles of each."""
+
+    ids: list[int]
+    digests: list[bytes]
+    copies: list[int]
+    sets: list[np.ndarray]
+
+
+def links_between(one: Side, other: Side, numerator: int, denominator: int
+                  ) -> tuple[list[tuple[int, int]], Counter[bytes]]:
+    """Links of one group with another (or itself).
+
+    Returns enough of them to connect what is similar, and for each text the
+    number of all, where a text counts as often as it has copies.
+    """
+    root = {i: i for i in [*one.ids, *other.ids]}
 
     def find(i: int) -> int:
         while root[i] != i:
             root[i] = i = root[root[i]]
         return i
 
-    matrix, links = TokenGroupMatrix(other_sets), []
-    for own, query in zip(ids, sets):
+    links, counts = [], Counter()
+    if not one.sets or not other.sets:
+        return links, counts
+    matrix = TokenGroupMatrix(other.sets)
+    for own, digest, copies, query in zip(*one):
         for member in matrix.partners(query, numerator, denominator):
-            a, b = find(own), find(others[member])
+            if digest == other.digests[member]:
+                continue
+            counts[digest] += other.copies[member]
+            if one is not other:
+                counts[other.digests[member]] += copies
+            a, b = find(own), find(other.ids[member])
             if a != b:
                 root[max(a, b)] = min(a, b)
-                links.append((own, others[member]))
-    return links
+                links.append((own, other.ids[member]))
+    return links, counts
 
 
 def _compare(batches: Iterator[pd.DataFrame], words: int, numerator: int, denominator: int
              ) -> Iterator[pd.DataFrame]:
-    """Rows come sorted by pair of groups; each pair is compared once it is complete."""
+    """Rows come sorted by pair of groups; each pair is compared once it is complete.
+
+    Yields links ``a``, ``b`` without a digest, and digests with ``n`` links.
+    """
     rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
     for (group, other), met in groupby(rows, key=itemgetter(0, 1)):
-        sides = {True: ([], []), False: ([], [])}
-        for _, _, own, doc_id, text in met:
-            sides[own == group][0].append(doc_id)
-            sides[own == group][1].append(text.encode())
-        (ids, own_texts), (others, other_texts) = sides[True], sides[False]
-        sets = list(shingle_sets(own_texts, words))
-        other_sets = list(shingle_sets(other_texts, words)) if group != other else sets
-        yield pd.DataFrame(links_between(ids, sets, others if group != other else ids, other_sets,
-                                         numerator, denominator), columns=["a", "b"], dtype="int64")
+        found = {True: [], False: []}
+        for _, _, own, *row in met:
+            found[own == group].append(row)
+        one = _side(found[True], words)
+        links, counts = links_between(one, _side(found[False], words) if group != other else one,
+                                      numerator, denominator)
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64").assign(digest=None, n=0)
+        yield pd.DataFrame({"a": 0, "b": 0, "digest": list(counts), "n": list(counts.values())})
+
+
+def _side(rows: list[list], words: int) -> Side:
+    """The texts of ``rows`` that their id stands for, each once."""
+    side, seen = Side([], [], [], []), set()
+    sets = shingle_sets([text.encode() for _, text, _, _ in rows], words)
+    for (doc_id, _, digests, copies), shingles in zip(rows, sets):
+        digest = _digest(shingles)
+        number = dict(zip(digests, copies)).get(digest)
+        if number and digest not in seen:
+            seen.add(digest)
+            for column, value in zip(side, (doc_id, digest, int(number), shingles)):
+                column.append(value)
+    return side
 
 
 def similar_documents(docs: DataFrame, words: int = 5, numerator: int = 4, denominator: int = 5
                       ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row with an id.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row with an id.
 
     Two documents are linked if their sets of ``words``-word shingles have a
     Jaccard similarity of at least ``numerator / denominator``; the component
-    is the smallest id reachable by links. A text of fewer words is one
+    is the smallest id reachable by links, and ``n_links`` the number of other
+    rows that a row is linked with. A text of fewer words is one
     shingle; a null or empty text has none and no links. Rows that repeat an
     id belong to one component, and each has a row in the result.
     """
@@ -274,25 +320,35 @@ def similar_documents(docs: DataFrame, words: int = 5, numerator: int = 4, denom
     full = sets.where("n_shingles > 0")
     firsts = stored(full.groupBy("digest").agg(F.min("doc_id").alias("first_id"),
                                                F.count(F.lit(1)).alias("n")), "distinct-sets")
-    copies = sized(firsts.where("n > 1").select("digest", "first_id"))
-    copies = stored(full.select("doc_id", "digest").join(copies, "digest")
-                    .select("doc_id", "first_id").where("doc_id <> first_id").distinct(), "copies")
-    distinct = full.join(sized(copies.select("doc_id")), "doc_id", "left_anti")
+    repeated = firsts.where("n > 1")
+    copies = stored(full.select("doc_id", "digest").join(sized(repeated.drop("n")), "digest")
+                    .where("doc_id <> first_id").distinct(), "copies")
+    distinct = full.join(sized(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
     parts = distinct.select("doc_id", F.explode("parts").alias("part"))
-    groups, met = candidate_groups(parts, distinct.groupBy("doc_id").agg(
-        F.max("n_shingles").alias("n_shingles")))
+    kept = (distinct.select("doc_id", "digest", "n_shingles")
+            .join(sized(repeated.select("digest", "n")), "digest", "left").groupBy("doc_id").agg(
+                F.max("n_shingles").alias("n_shingles"),
+                F.collect_set(F.struct("digest", F.coalesce("n", F.lit(1)).alias("n"))).alias("own")))
+    groups, met = candidate_groups(parts, kept.select(
+        "doc_id", "n_shingles", F.col("own.digest").alias("digests"), F.col("own.n").alias("copies")))
     met = stored(met, "group-pairs")
     near = stored(rows.join(sized(groups), "doc_id"), "candidate-texts")
     sides = met.select("group", "other", F.explode(F.array_distinct(F.array("group", "other")))
                        .alias("own"))
     work = (sides.join(near.withColumnRenamed("group", "own"), "own")
-            .select("group", "other", "own", "doc_id", "text")
+            .select("group", "other", "own", "doc_id", "text", "digests", "copies")
             .repartition("group", "other").sortWithinPartitions("group", "other"))
-    links = work.mapInPandas(partial(_compare, **setting), "a bigint, b bigint")
-    components = stored(connected_components(
-        links.union(copies.select("doc_id", "first_id"))), "components")
-    return (sets.join(sized(components), sets["doc_id"] == components["node"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    found = stored(work.mapInPandas(partial(_compare, **setting),
+                                    "a bigint, b bigint, digest binary, n bigint"), "compared")
+    components = stored(connected_components(found.where("digest is null").select("a", "b").union(
+        copies.select("doc_id", "first_id"))), "components")
+    counts = stored(found.where("digest is not null").select("digest", "n").union(
+        repeated.select("digest", F.col("n") - 1)).groupBy("digest").agg(
+            F.sum("n").alias("n_links")), "link-counts")
+    return (sets.drop("parts").join(sized(counts), "digest", "left")
+            .join(sized(components), F.col("doc_id") == F.col("node"), "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def test_similar_documents_equal_brute_force(spark):
             texts.append(" ".join(own + (common if rng.random() < 0.5 else [])))
     for words, numerator, denominator in ((3, 9, 10), (5, 4, 5)):
         sets = [set(s.tolist()) for s in shingle_sets([(t or "").encode() for t in texts], words)]
-        root = list(range(len(sets)))
+        root, links = list(range(len(sets))), Counter()
 
         def find(i):
             while root[i] != i:
@@ -115,9 +115,20 @@ def test_similar_documents_equal_brute_force(spark):
                 if one and len(one & other) * denominator >= numerator * len(one | other):
                     a, b = find(i), find(j)
                     root[max(a, b)] = min(a, b)
+                    links.update((i, j))
         found = jaccard_join.similar_documents(documents(spark, texts), words, numerator, denominator)
-        assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == [
-            (i, len(s), find(i)) for i, s in enumerate(sets)]
+        assert sorted((r.doc_id, r.n_shingles, r.component_id, r.n_links)
+                      for r in found.collect()) == [
+            (i, len(s), find(i), links[i]) for i, s in enumerate(sets)]
+
+
+def test_an_id_of_two_texts_keeps_the_links_of_both(spark):
+    copied, near = (" ".join(f"{k}{i}" for i in range(60)) for k in "ab")
+    rows = [(1, copied), (5, copied), (5, near), (7, near + " more"), (8, near + " other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard_join.similar_documents(docs, 3, 9, 10).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_links) for r in found) == [
+        (1, 1, 1), (5, 1, 1), (5, 1, 2), (7, 1, 2), (8, 1, 2)]
 
 
 def test_parts_of_long_documents_have_few_signatures():
