@@ -2,8 +2,8 @@
 
 Counts of all n-grams of the corpus are tables that are partitioned by a hash
 of the n-gram. Each document's own n-grams are exploded and joined with them,
-longest first: an n-gram whose count reaches ``LEAST_COUNT`` settles the score
-of its last word, any other goes on to the next shorter order at a discount.
+longest first: an n-gram that the corpus has settles the score of its last
+word, any other goes on to the next shorter order at a discount.
 """
 
 from __future__ import annotations
@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from riskstream.llm.storage import read_corpus, stored, texts
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.4
-#: Rarer n-grams tell nothing: most were seen in the scored document alone.
-LEAST_COUNT = 2
 
 
-def document_grams(docs: DataFrame, order: int) -> DataFrame:
-    """The distinct ``order``-word sequences of each document, with their count ``n``.
+def word_grams(docs: DataFrame, order: int) -> DataFrame:
+    """The ``order``-word sequences of each document, one row for each place.
 
     ``gram1`` to ``gram<order>`` are hashes of the last words of a sequence,
     ``context<k>`` is that of ``gram<k>`` without its last word.
@@ -37,16 +35,24 @@ def document_grams(docs: DataFrame, order: int) -> DataFrame:
         return F.struct(*[part(k, k).alias(f"gram{k}") for k in range(1, order + 1)],
                         *[part(k, k - 1).alias(f"context{k}") for k in range(2, order + 1)])
 
-    grams = (texts(docs).select("doc_id", words.alias("words"))
-             .select("doc_id", F.explode(F.transform(places, hashes)).alias("gram"))
-             .select("doc_id", "gram.*"))
+    return (texts(docs).select("doc_id", words.alias("words"))
+            .select("doc_id", F.explode(F.transform(places, hashes)).alias("gram"))
+            .select("doc_id", "gram.*"))
+
+
+def document_grams(docs: DataFrame, order: int) -> DataFrame:
+    """The distinct sequences of each document, with their count ``n``."""
+    grams = word_grams(docs, order)
     return grams.groupBy(*grams.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
 def count_table(docs: DataFrame, order: int) -> DataFrame:
-    """``gram`` and its ``count`` in the whole corpus, for all n-grams of one order."""
-    return document_grams(docs, order).groupBy(F.col(f"gram{order}").alias("gram")).agg(
-        F.sum("n").alias("count"))
+    """``gram`` and its ``count`` in the whole corpus, for all n-grams of one order.
+
+    Each task counts its own n-grams before they are shuffled.
+    """
+    return word_grams(docs, order).groupBy(F.col(f"gram{order}").alias("gram")).agg(
+        F.count(F.lit(1)).alias("count"))
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -63,8 +69,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     total = counts[1].agg(F.sum("count")).first()[0] or 1
     settled = []
     for k in range(order, 0, -1):
-        usual = counts[k].where(F.col("count") >= (LEAST_COUNT if k > 1 else 1))
-        rows = rows.join(usual.withColumnRenamed("gram", f"gram{k}"), f"gram{k}", "left")
+        rows = rows.join(counts[k].withColumnRenamed("gram", f"gram{k}"), f"gram{k}", "left")
         hits = rows.where("count is not null")
         if k > 1:
             below = counts[k - 1].select(F.col("gram").alias(f"context{k}"),

@@ -223,10 +223,11 @@ def test_backoff_scores(spark):
     def score(gram, order):
         if order == 1:
             return math.log(grams[1][gram] / total)
-        if grams[order][gram] >= 2:
+        if grams[order][gram] > 0:
             return math.log(grams[order][gram] / grams[order - 1][gram[:-1]])
         return math.log(0.4) + score(gram[1:], order - 1)
 
+    assert backoff_scores.ORDER >= 3
     for order in (2, 3):
         found = backoff_scores.score_documents(documents(spark, texts), order).collect()
         for row in found:
