@@ -51,3 +51,16 @@ def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     nothing but file footers. A larger one is joined by a shuffle.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+#: Most tasks that a list of files is spread over.
+FILE_TASKS = 10_000
+
+
+def spread_files(files: DataFrame, path: str = "path") -> DataFrame:
+    """A stored list of files with about one file to a task.
+
+    The list itself is tiny, so that Spark would otherwise give one task all
+    files to read.
+    """
+    return files.repartitionByRange(max(1, min(FILE_TASKS, files.count())), path)
