@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +66,8 @@ def valid_transactions(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_valid())
 
 
-def quarantine(decoded_with_raw: DataFrame) -> DataFrame:
-    """One row per message that cannot be stored, with the reason."""
+def quarantine(decoded_with_raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per message that cannot be stored, with the reason and the columns ``keep``."""
     missing = F.filter(
         F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in ID_FIELDS]),
         lambda x: x.isNotNull())
@@ -74,8 +76,8 @@ def quarantine(decoded_with_raw: DataFrame) -> DataFrame:
                     F.when(all_fields_null(), F.lit(REASON_UNDECODABLE))
                     .otherwise(F.lit(REASON_MISSING_ID)).alias("reason"),
                     missing.alias("missing"),
-                    F.col("raw"))
-            .select(*QUARANTINE_COLUMNS))
+                    F.col("raw"), *keep)
+            .select(*QUARANTINE_COLUMNS, *keep))
 
 
 def landed(valid: DataFrame) -> DataFrame:

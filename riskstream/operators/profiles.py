@@ -10,7 +10,7 @@ update per key by batch order, plus the sum of merchant counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions import rules
@@ -143,3 +143,32 @@ def first_merge_seq(user_updates: DataFrame, merchant_updates: DataFrame):
     merchants = (merchant_updates.groupBy("merchant_id")
                  .agg(F.min("batch_seq").alias("first_merge_seq")))
     return users, merchants
+
+
+def profile_history(user_seeds: DataFrame, merchant_seeds: DataFrame, user_updates: DataFrame,
+                    merchant_updates: DataFrame) -> DataFrame:
+    """Every version of each profile, and from which to which batch it was valid.
+
+    Seeds are version 0. Each update makes a version, numbered by its
+    ``batch_seq``; the current one has no ``to_seq``. One row per key and batch
+    is ordered per key, so the largest group has as many rows as there are batches.
+    """
+    def versions(kind: str, seeds: DataFrame, updates: DataFrame) -> DataFrame:
+        key = f"{kind.lower()}_id"
+        rows = seeds.withColumn("batch_seq", F.lit(0).cast("long")).unionByName(
+            updates.select(*seeds.columns, "batch_seq"))
+        return rows.withColumn("kind", F.lit(kind)).withColumnsRenamed(
+            {key: "id", "batch_seq": "from_seq"})
+
+    upto = Window.partitionBy("id").orderBy("from_seq")
+    merchants = versions("MERCHANT", merchant_seeds.select(*MERCHANT_PROFILE_COLUMNS), merchant_updates)
+    # A seed without a count never gets one, as adding to nothing gives nothing.
+    counted = F.count("txn_count").over(upto) == F.count(F.lit(1)).over(upto)
+    merchants = merchants.withColumn("txn_count", F.when(counted, F.sum("txn_count").over(upto)))
+    users = versions("USER", user_seeds.select(*USER_PROFILE_COLUMNS),
+                     mergeable_user_updates(user_updates))
+    return (users.unionByName(merchants, allowMissingColumns=True)
+            .withColumn("to_seq", F.lead("from_seq").over(
+                Window.partitionBy("kind", "id").orderBy("from_seq")))
+            .select("kind", "id", "from_seq", "to_seq", "home_country", "avg_amount", "std_amount",
+                    "normal_devices", "last_transaction", "txn_count", "category", "risk_score"))

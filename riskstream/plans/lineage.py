@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskstream.operators import batches, decode, scoring
 from riskstream.sources.tables import Tables
@@ -26,13 +27,16 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 
 class RiskData:
-    def __init__(self, tables: Tables):
+    """``after_batch`` leaves out the batches up to that number."""
+
+    def __init__(self, tables: Tables, after_batch: int = 0):
         self.tables = tables
+        self.after_batch = after_batch
         self.spark = tables.spark
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "RiskData":
-        return cls(Tables(spark, data_dir))
+    def open(cls, spark: SparkSession, data_dir: str, after_batch: int = 0) -> "RiskData":
+        return cls(Tables(spark, data_dir), after_batch)
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -56,7 +60,8 @@ class RiskData:
         several subqueries and join sides; a reliable checkpoint in the shared
         folder cuts that lineage (and survives executor loss).
         """
-        return _materialise(batches.batch_ranges(self.tables.micro_batches))
+        ranges = batches.batch_ranges(self.tables.micro_batches)
+        return _materialise(ranges.where(F.col("batch_seq") > self.after_batch))
 
     @cached_property
     def batches(self) -> DataFrame:

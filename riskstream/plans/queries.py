@@ -7,6 +7,8 @@ read a small scalar, such as a bucket width or a total, as a subquery).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ from riskstream.operators import (
     approx, batches, behaviour, decode, delivery, enrich, health, history, labels, model,
     notifications, profiles, publish, reports, scoring, validation,
 )
+from riskstream.plans.backfill import append_new_batches, last_batch
 from riskstream.plans.lineage import RiskData
 from riskstream.schemas import DECODED_COLUMNS, MERCHANT_PROFILE_COLUMNS, USER_PROFILE_COLUMNS
 from riskstream.session import new_run_dir
 from riskstream.sources import sinks
+from riskstream.sources.committed import CommittedTables
 
 KEY = ["partition", "offset"]
 
@@ -29,9 +33,13 @@ def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RiskData.open(spark, data_dir).decoded.select(*DECODED_COLUMNS)
 
 
-def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot be stored because an id is missing, with the reason."""
-    return decode.quarantine(RiskData.open(spark, data_dir).decoded_raw)
+def quarantine_invalid_transactions(spark: SparkSession, data_dir: str,
+                                    path: str | None = None) -> DataFrame:
+    """Messages that lack an id, with the reason, from the quarantine table that this job replaces."""
+    path = path or f"{new_run_dir(spark, 'rejected')}/quarantine"
+    rejected = decode.quarantine(RiskData.open(spark, data_dir).decoded_raw)
+    sinks.overwrite_table(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def land_valid_transactions(spark: SparkSession, data_dir: str,
@@ -66,14 +74,10 @@ def batch_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return RiskData.open(spark, data_dir).membership
 
 
-def backfill_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message the stream read, scored batch by batch."""
-    return scoring.scored_record(RiskData.open(spark, data_dir).scored)
-
-
-def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One classified alert per scored row that either rule flags."""
-    return scoring.alert_record(RiskData.open(spark, data_dir).alerts)
+def fraud_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One classified alert per scored row that either rule flags, from the stored alert table."""
+    return append_new_batches(spark, data_dir, "fraud_alerts",
+                              lambda data: scoring.alert_record(data.alerts), root)
 
 
 def enrich_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,40 +100,76 @@ def batch_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 
-def user_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's staged update per user."""
-    return (profiles.user_batch_profile(RiskData.open(spark, data_dir).batched)
-            .select("checkpoint_id", "batch_id", *USER_PROFILE_COLUMNS))
+def user_batch_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each batch's update per user, from the staging table."""
+    return append_new_batches(
+        spark, data_dir, "user_profiles_staging",
+        lambda data: profiles.user_batch_profile(data.batched)
+        .select("checkpoint_id", "batch_id", *USER_PROFILE_COLUMNS), root)
 
 
-def merchant_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's staged update per merchant."""
-    return (profiles.merchant_batch_profile(RiskData.open(spark, data_dir).batched)
-            .select("checkpoint_id", "batch_id", *MERCHANT_PROFILE_COLUMNS))
+def merchant_batch_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each batch's update per merchant, from the staging table."""
+    return append_new_batches(
+        spark, data_dir, "merchant_profiles_staging",
+        lambda data: profiles.merchant_batch_profile(data.batched)
+        .select("checkpoint_id", "batch_id", *MERCHANT_PROFILE_COLUMNS), root)
 
 
-def _one_batch(data: RiskData, checkpoint_id: str | None, batch_id: int | None) -> DataFrame:
-    """Valid rows of one batch, by default the first; no other batch is assigned or grouped."""
-    chosen = (F.col("batch_seq") == 1 if checkpoint_id is None else
-              (F.col("checkpoint_id") == checkpoint_id) & (F.col("batch_id") == batch_id))
-    return batches.assign_batches(data.valid, data.ranges.where(chosen), "inner")
+def _merge_one_batch(data: RiskData, name: str, seeds: DataFrame, update: Callable, merge: Callable,
+                     checkpoint_id: str | None, batch_id: int | None, root: str | None) -> DataFrame:
+    """Merge one batch into a stored profile table, by default the first batch into the seeds.
+
+    The merged table replaces the stored one in one commit. Batches come in
+    order; one that was merged before changes nothing.
+    """
+    tables = CommittedTables(data.spark, root or new_run_dir(data.spark, name.replace("_", "-")))
+    chosen = data.ranges.where(F.col("batch_seq") == 1 if checkpoint_id is None else
+                               (F.col("checkpoint_id") == checkpoint_id)
+                               & (F.col("batch_id") == batch_id))
+    stored = seeds if not tables.last else tables.read(name, seeds.schema, tables.last)
+    number = chosen.agg(F.max("batch_seq")).first()[0] or 0
+    if not tables.last or number > tables.info["batch_seq"]:
+        rows = batches.assign_batches(data.valid, chosen, "inner")
+        tables.commit({name: merge(stored.select(*seeds.columns), update(rows))},
+                      {"batch_seq": number})
+    return tables.read(name, seeds.schema, tables.last).select(*seeds.columns)
 
 
 def upsert_user_profiles(spark: SparkSession, data_dir: str, checkpoint_id: str | None = None,
-                         batch_id: int | None = None) -> DataFrame:
-    """User profiles after merging one batch (default: the first batch)."""
+                         batch_id: int | None = None, root: str | None = None) -> DataFrame:
+    """The stored user profiles after merging one batch."""
     data = RiskData.open(spark, data_dir)
-    updates = profiles.user_batch_profile(_one_batch(data, checkpoint_id, batch_id))
-    return profiles.upsert_user_profiles(data.tables.user_profiles, updates)
+    return _merge_one_batch(data, "user_profiles", data.tables.user_profiles.select(*USER_PROFILE_COLUMNS),
+                            profiles.user_batch_profile, profiles.upsert_user_profiles,
+                            checkpoint_id, batch_id, root)
 
 
-def upsert_merchant_profiles(spark: SparkSession, data_dir: str,
-                             checkpoint_id: str | None = None,
-                             batch_id: int | None = None) -> DataFrame:
-    """Merchant profiles after merging one batch (default: the first batch)."""
+def upsert_merchant_profiles(spark: SparkSession, data_dir: str, checkpoint_id: str | None = None,
+                             batch_id: int | None = None, root: str | None = None) -> DataFrame:
+    """The stored merchant profiles after merging one batch."""
     data = RiskData.open(spark, data_dir)
-    updates = profiles.merchant_batch_profile(_one_batch(data, checkpoint_id, batch_id))
-    return profiles.upsert_merchant_profiles(data.tables.merchant_profiles, updates)
+    return _merge_one_batch(data, "merchant_profiles",
+                            data.tables.merchant_profiles.select(*MERCHANT_PROFILE_COLUMNS),
+                            profiles.merchant_batch_profile, profiles.upsert_merchant_profiles,
+                            checkpoint_id, batch_id, root)
+
+
+def profile_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each profile with the batches that it was valid for.
+
+    The updates of new batches are stored below ``root``, those of users and
+    merchants in one commit; batches stored before are not merged again.
+    """
+    tables = CommittedTables(spark, root or new_run_dir(spark, "profile-history"))
+    done = tables.info.get("batch_seq", 0)
+    data = RiskData.open(spark, data_dir, after_batch=done)
+    updates = {"user_updates": profiles.user_batch_profile(data.batched),
+               "merchant_updates": profiles.merchant_batch_profile(data.batched)}
+    if (last := last_batch(data)) > done:
+        tables.commit(updates, {"batch_seq": last})
+    return profiles.profile_history(data.tables.user_profiles, data.tables.merchant_profiles,
+                                    *(tables.read(name, df.schema) for name, df in updates.items()))
 
 
 def final_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +275,10 @@ def rapid_vs_velocity_agreement(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored scored-transaction count, and whether it is above zero."""
+    """Scored-transaction count, and whether it is above zero.
+
+    ``backfill.require_rows`` turns a count of zero into an error for the scheduler.
+    """
     return health.row_count_check(RiskData.open(spark, data_dir).batched)
 
 

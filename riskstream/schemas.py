@@ -1,7 +1,7 @@
 """Schemas and column orders of the engine's inputs and outputs."""
 
 from pyspark.sql.types import (
-    BinaryType, DoubleType, IntegerType, LongType, StringType, StructField,
+    ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -71,3 +71,20 @@ LANDED_COLUMNS = [
     "amount", "currency", "country", "city", "device_type", "ip_address",
     "payment_method", "event_time", "event_date",
 ]
+
+#: Types of all columns above that aren't text.
+_TYPES = {
+    "partition": IntegerType(), "offset": LongType(), "batch_id": LongType(),
+    "batch_seq": LongType(), "amount": DoubleType(), "is_fraud": IntegerType(),
+    "fraud_high_amount": IntegerType(), "fraud_rapid_txn": IntegerType(),
+    "timestamp": TimestampType(), "msg_time": TimestampType(), "event_time": TimestampType(),
+    "trigger_time": TimestampType(), "created_at": TimestampType(),
+    "last_transaction": TimestampType(), "model_score": DoubleType(), "avg_amount": DoubleType(),
+    "std_amount": DoubleType(), "risk_score": DoubleType(), "txn_count": LongType(),
+    "normal_devices": ArrayType(StringType()), "missing": ArrayType(StringType()),
+}
+
+
+def schema_of(columns: list[str]) -> StructType:
+    """The schema of a stored table with some of the columns above."""
+    return StructType([StructField(name, _TYPES.get(name, StringType())) for name in columns])

@@ -11,8 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskstream.plans import queries as q
-from riskstream.plans.backfill import run_backfill
+from riskstream.plans.backfill import (
+    EmptyTableError, backfill_fraud_scoring, catch_up_unread_messages, main, run_backfill,
+    scheduled_run_check,
+)
 from riskstream.schemas import MESSAGE_SCHEMA
+from riskstream.streaming import scoring
 
 ROWS = [
     # batch, id, user, merchant, amount, country, city, device, time
@@ -68,7 +72,7 @@ def _by_id(df, *cols):
 
 
 def test_rule_flags_and_alerts(spark, golden_dir):
-    scored = _by_id(q.backfill_fraud_scoring(spark, golden_dir),
+    scored = _by_id(backfill_fraud_scoring(spark, golden_dir),
                     "fraud_high_amount", "fraud_rapid_txn", "is_fraud", "location")
     assert scored["t01"] == (0, 1, 1, "IN,Mumbai")
     assert scored["t04"] == (1, 1, 1, "IN,Delhi")
@@ -86,7 +90,7 @@ def test_rule_flags_and_alerts(spark, golden_dir):
 
 def test_batch_risk_scores(spark, golden_dir):
     rows = q.batch_risk_scores(spark, golden_dir).join(
-        q.backfill_fraud_scoring(spark, golden_dir).select("partition", "offset", "transaction_id"),
+        backfill_fraud_scoring(spark, golden_dir).select("partition", "offset", "transaction_id"),
         ["partition", "offset"])
     got = _by_id(rows, "risk_score_user", "risk_score_merchant")
     assert got["t01"] == (0.3, 0.8)
@@ -138,11 +142,79 @@ def test_velocity_and_cumulative(spark, golden_dir):
     assert users["U0002"]["std_amount"] == pytest.approx(649.845366, abs=1e-5)
 
 
-def test_rerun_replaces_batches(spark, golden_dir, scratch):
-    root = f"{scratch}/backfill"
-    run_backfill(spark, golden_dir, root)
-    run_backfill(spark, golden_dir, root)
-    stored = spark.read.parquet(f"{root}/fraud_transactions")
-    assert stored.count() == 9
-    merchants = spark.read.parquet(f"{root}/merchant_profiles/final")
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_rerun_changes_no_table(spark, golden_dir, scratch):
+    root, found = f"{scratch}/backfill", []
+    for _ in range(2):
+        tables = run_backfill(spark, golden_dir, root)
+        found.append([_rows(tables.read(name, schema)) for name, schema in scoring.STORED.items()])
+    assert found[0] == found[1]
+    assert scoring.read_scored(tables).count() == 9 and scoring.read_alerts(tables).count() == 5
+    merchants = tables.read(scoring.MERCHANTS, scoring.STORED[scoring.MERCHANTS])
     assert merchants.where(F.col("merchant_id") == "M001").first()["txn_count"] == 15
+
+
+def test_later_batches_are_added_once(spark, golden_dir, scratch):
+    """Backfilling the first batch and then both gives what one run gives."""
+    first = f"{scratch}/first"
+    for name in ("txn_messages", "user_profiles", "merchant_profiles"):
+        spark.read.parquet(f"{golden_dir}/{name}.parquet").write.parquet(f"{first}/{name}.parquet")
+    spark.read.parquet(f"{golden_dir}/micro_batches.parquet").where("batch_id = 0").write.parquet(
+        f"{first}/micro_batches.parquet")
+    for job in (backfill_fraud_scoring, q.user_batch_profile, q.profile_history):
+        root = f"{scratch}/{job.__name__}"
+        assert job(spark, first, root=root).count() <= job(spark, golden_dir, root=root).count()
+        assert _rows(job(spark, golden_dir, root=root)) == _rows(job(spark, golden_dir))
+
+
+def test_merging_a_batch_twice_counts_once(spark, golden_dir, scratch):
+    merge = lambda batch: {r.merchant_id: r.txn_count for r in q.upsert_merchant_profiles(
+        spark, golden_dir, "ck", batch, root=f"{scratch}/merged").collect()}
+    assert merge(0)["M001"] == merge(0)["M001"] == 14
+    assert merge(1)["M001"] == merge(0)["M001"] == merge(1)["M001"] == 15
+
+
+def test_profile_history(spark, golden_dir):
+    rows = q.profile_history(spark, golden_dir).collect()
+    found = {(r.id, r.from_seq): (r.to_seq, r.txn_count, r.category, r.home_country) for r in rows}
+    assert len(found) == len(rows)
+    assert found == {
+        ("U0001", 0): (1, None, None, "IN"), ("U0001", 1): (None, None, None, "IN"),
+        ("U0002", 1): (2, None, None, "UK"), ("U0002", 2): (None, None, None, "SG"),
+        ("U0009", 0): (None, None, None, "SG"),
+        ("M001", 0): (1, 10, "ECOM", None), ("M001", 1): (2, 14, "UNKNOWN", None),
+        ("M001", 2): (None, 15, "UNKNOWN", None), ("M002", 1): (None, 3, "UNKNOWN", None),
+        ("M003", 1): (None, 1, "UNKNOWN", None), ("M009", 0): (None, 5, "TRAVEL", None)}
+
+
+def test_unread_messages_are_caught_up_once(spark, golden_dir, scratch):
+    part, root = f"{scratch}/part", f"{scratch}/tables"
+    for name in ("user_profiles", "merchant_profiles"):
+        spark.read.parquet(f"{golden_dir}/{name}.parquet").write.parquet(f"{part}/{name}.parquet")
+    extra = spark.createDataFrame([(None, b"{}", "txns", 0, 20, datetime(2024, 1, 2), 0)], MESSAGE_SCHEMA)
+    spark.read.parquet(f"{golden_dir}/txn_messages.parquet").union(extra).write.parquet(
+        f"{part}/txn_messages.parquet")
+    spark.read.parquet(f"{golden_dir}/micro_batches.parquet").where("batch_id = 1").write.parquet(
+        f"{part}/micro_batches.parquet")
+    found = catch_up_unread_messages(spark, part, root)
+    assert {r.transaction_id: r.fraud_rapid_txn for r in found.collect()} == {
+        "t01": 1, "t02": 1, "t03": 1, "t04": 1, "t05": 0, "t06": 0, "t07": 0, "t08": 0}
+    tables = run_backfill(spark, part, root)
+    assert scoring.read_scored(tables).count() == 9
+    assert tables.read(scoring.QUARANTINE, scoring.STORED[scoring.QUARANTINE]).count() == 1
+    last = tables.last
+    assert _rows(catch_up_unread_messages(spark, part, root)) == _rows(found)
+    assert run_backfill(spark, part, root).last == last
+
+
+def test_an_empty_log_fails_the_scheduled_run(spark, golden_dir, scratch):
+    empty = f"{scratch}/empty"
+    for name in ("txn_messages", "micro_batches", "user_profiles", "merchant_profiles"):
+        spark.read.parquet(f"{golden_dir}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert tuple(scheduled_run_check(spark, empty).first()) == (0, False)
+    with pytest.raises(EmptyTableError):
+        main(empty, f"{scratch}/tables")
+    main(golden_dir, f"{scratch}/tables")
