@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.operators import (
-    approx, batches, behaviour, decode, delivery, enrich, health, history, labels, model,
+    approx, batches, behaviour, decode, delivery, enrich, health, history, labels, linked_accounts, model,
     notifications, profiles, publish, reports, scoring, validation,
 )
 from riskstream.plans.backfill import append_new_batches, last_batch
@@ -186,14 +186,30 @@ def final_merchant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                             profiles.merchant_batch_profile(data.batched))
 
 
-def cumulative_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _accumulated(spark: SparkSession, data_dir: str, key: str, summarise: Callable, root: str | None
+                 ) -> DataFrame:
+    """Stored statistics with those of new batches merged in; rows of earlier batches aren't read."""
+    name = "cumulative_profiles"
+    tables = CommittedTables(spark, root or new_run_dir(spark, "cumulative"))
+    done = tables.info.get("batch_seq", 0)
+    data = RiskData.open(spark, data_dir, after_batch=done)
+    new = summarise(data.batched)
+    if (last := last_batch(data)) > done:
+        state = tables.read(name, new.schema, tables.last).select(*new.columns)
+        tables.commit({name: reports.merge_statistics(state, new, key) if done else new},
+                      {"batch_seq": last})
+    return tables.read(name, new.schema, max(1, tables.last)).select(*new.columns)
+
+
+def cumulative_user_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rolling per-user statistics over every scored row."""
-    return reports.cumulative_user_profiles(RiskData.open(spark, data_dir).batched)
+    return _accumulated(spark, data_dir, "user_id", reports.cumulative_user_profiles, root)
 
 
-def cumulative_merchant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_merchant_profiles(spark: SparkSession, data_dir: str, root: str | None = None
+                                 ) -> DataFrame:
     """Rolling per-merchant statistics over every scored row."""
-    return reports.cumulative_merchant_profiles(RiskData.open(spark, data_dir).batched)
+    return _accumulated(spark, data_dir, "merchant_id", reports.cumulative_merchant_profiles, root)
 
 
 # ---------------------------------------------------------------- behaviour
@@ -246,6 +262,14 @@ def user_risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_risk_signals(flagged)
 
 
+def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share IP addresses within an hour, by group, with confirmed fraud."""
+    data = RiskData.open(spark, data_dir)
+    valid = sinks.stored(data.valid.select("transaction_id", "user_id", "ip_address", "event_time"),
+                         "account-sightings")
+    return linked_accounts.linked_account_groups(valid, data.tables.chargebacks)
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -258,8 +282,9 @@ def event_time_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scored row, the user's history strictly before it."""
-    scored = RiskData.open(spark, data_dir).scored
-    return (history.transaction_features(scored)
+    scored = RiskData.open(spark, data_dir).scored.select(
+        *KEY, "transaction_id", "user_id", "event_time", "amount", "is_fraud")
+    return (history.transaction_features(sinks.stored(scored, "scored-rows"))
             .select(*KEY, "transaction_id", "user_id", "prior_count", "prior_avg_amount",
                     "prior_alert_rate", "secs_since_prev"))
 

@@ -82,6 +82,8 @@ _TYPES = {
     "last_transaction": TimestampType(), "model_score": DoubleType(), "avg_amount": DoubleType(),
     "std_amount": DoubleType(), "risk_score": DoubleType(), "txn_count": LongType(),
     "normal_devices": ArrayType(StringType()), "missing": ArrayType(StringType()),
+    "prior_count": LongType(), "prior_avg_amount": DoubleType(), "prior_alert_rate": DoubleType(),
+    "secs_since_prev": DoubleType(),
 }
 
 
