@@ -29,10 +29,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskstream.llm.components import connected_components
+from riskstream.functions.components import connected_components
 from riskstream.llm.storage import prepare, read_corpus, sized, stored, texts
 from riskstream.llm.word_hashes import mix, shingle_sets
 
@@ -42,6 +44,8 @@ SPARE_PARTS = 3
 FREQUENT = 32
 #: Shingles of all members of a group, about; it bounds what a task holds.
 GROUP_SHINGLES = 100_000
+#: Shingles of all documents whose parts share a bucket, and parts that a task packs at once.
+BUCKET_SHINGLES, PACKED_PARTS = 2_000_000, 1_000_000
 #: Members of one column of the token-group matrix.
 COLUMN_MEMBERS = 16
 
@@ -129,6 +133,73 @@ def _sets(batches: Iterator[pd.DataFrame], words: int, numerator: int, denominat
                             "parts": parts})
 
 
+def _by_bucket(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Parts of many documents at once, packed by bucket.
+
+    Of a part that several of them have, two go to its bucket, where it meets
+    those of other tasks. The others need no more partners; they go to a
+    bucket below zero, so that a part of very many documents never piles up.
+    """
+    def pack(lists: list[np.ndarray], ids: list[int], turn: int) -> pa.RecordBatch:
+        parts = np.concatenate(lists)
+        docs = np.repeat(np.array(ids, np.int64), [len(own) for own in lists])
+        bucket = (mix(parts.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((parts, bucket))
+        parts, docs, bucket = parts[order], docs[order], bucket[order]
+        bucket[2:][parts[2:] == parts[:-2]] = -1 - turn % buckets
+        order = np.argsort(bucket, kind="stable")
+        parts, docs, bucket = parts[order], docs[order], bucket[order]
+        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+        spans = [slice(low, high) for low, high in zip(starts, [*starts[1:], len(bucket)])]
+        return pa.record_batch([bucket[starts], [parts[s].tobytes() for s in spans],
+                                [docs[s].tobytes() for s in spans]], ["bucket", "parts", "docs"])
+
+    lists, ids, held, turn = [], [], 0, TaskContext.get().partitionId()
+    for batch in batches:
+        for doc_id, parts in zip(batch["doc_id"].to_pylist(), batch["parts"]):
+            lists.append(parts.values.to_numpy())
+            ids.append(doc_id)
+            held += len(lists[-1])
+            if held >= PACKED_PARTS:
+                yield pack(lists, ids, turn)
+                lists, ids, held, turn = [], [], 0, turn + 1
+    if held:
+        yield pack(lists, ids, turn)
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts that occur more than once in their bucket, with their documents."""
+    rows = (row.values() for batch in batches for row in batch.to_pylist())
+    for bucket, own in groupby(rows, lambda row: [*row][0]):
+        if bucket < 0:
+            found = ((np.frombuffer(parts, np.int64), np.frombuffer(docs, np.int64))
+                     for _, parts, docs in own)
+        else:
+            _, parts, docs = zip(*own)
+            parts, docs = (np.frombuffer(b"".join(x), np.int64) for x in (parts, docs))
+            order = np.argsort(parts, kind="stable")
+            parts, docs = parts[order], docs[order]
+            same = parts[1:] == parts[:-1]
+            kept = np.r_[False, same] | np.r_[same, False]
+            found = [(parts[kept], docs[kept])]
+        for parts, docs in found:
+            yield pa.record_batch([parts, docs], ["part", "doc_id"])
+
+
+def shared_parts(sets: DataFrame) -> DataFrame:
+    """``part`` and ``doc_id`` of every part that several documents have.
+
+    Most parts belong to one document. They are found as packed numbers, which
+    take a fraction of the memory and shuffle of a row each. The number of
+    buckets grows with the input, so that one always fits a task.
+    """
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    packed = sets.select("doc_id", "parts").where(F.size("parts") > 0).mapInArrow(
+        partial(_by_bucket, buckets=1 + total // BUCKET_SHINGLES), "bucket bigint, parts binary, docs binary")
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _repeated, "part bigint, doc_id bigint")
+
+
 def similar_groups(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Put each candidate of ``sizes`` into a ``group`` of about ``GROUP_SHINGLES`` shingles.
 
@@ -161,7 +232,7 @@ def similar_groups(members: DataFrame, sizes: DataFrame) -> DataFrame:
 def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of candidates, and the pairs of groups that have a part in common.
 
-    ``parts`` has one row per document and part. Parts of two documents are
+    ``parts`` has one row per document and shared part. Parts of two documents are
     settled by their count. For more frequent ones, each document leaves out
     the few most frequent of its parts, since any partner shares more parts
     than these; passages found in many documents then bring none together.
@@ -324,7 +395,7 @@ def similar_documents(docs: DataFrame, words: int = 5, numerator: int = 4, denom
     copies = stored(full.select("doc_id", "digest").join(sized(repeated.drop("n")), "digest")
                     .where("doc_id <> first_id").distinct(), "copies")
     distinct = full.join(sized(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
-    parts = distinct.select("doc_id", F.explode("parts").alias("part"))
+    parts = stored(shared_parts(distinct), "shared-parts")
     kept = (distinct.select("doc_id", "digest", "n_shingles")
             .join(sized(repeated.select("digest", "n")), "digest", "left").groupBy("doc_id").agg(
                 F.max("n_shingles").alias("n_shingles"),

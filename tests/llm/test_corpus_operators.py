@@ -235,3 +235,15 @@ def test_backoff_scores(spark):
             own = [tuple(own[i:i + order]) for i in range(len(own) - order + 1)]
             assert row.n_words == len(own)
             assert row.score == pytest.approx(sum(score(g, order) for g in own))
+
+
+def test_shared_parts_equal_a_plain_count(spark, monkeypatch):
+    """Every part of several documents is found, also one that all of them have."""
+    pick = np.random.default_rng(8)
+    table = [(i, 100, sorted({7, *map(int, pick.integers(0, 3000, 40))})) for i in range(500)]
+    table.append((900, 0, []))
+    df = spark.createDataFrame(table, "doc_id long, n_shingles long, parts array<long>").repartition(5)
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 10_000)
+    found = sorted(map(tuple, jaccard_join.shared_parts(df).collect()))
+    counts = Counter(part for _, _, parts in table for part in parts)
+    assert found == sorted((p, i) for i, _, parts in table for p in parts if counts[p] > 1)
