@@ -18,6 +18,7 @@ from hashlib import sha256
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +93,13 @@ def _scan(batches: Iterator[pd.DataFrame], items: Broadcast, window: int,
         yield batch.assign(n_words=counts, hits=found)[columns]
 
 
-def _keep_clean(batches: Iterator[pd.DataFrame], items: Broadcast, window: int,
-                ) -> Iterator[pd.DataFrame]:
+def _keep_clean(batches: Iterator[pa.RecordBatch], items: Broadcast, window: int,
+                ) -> Iterator[pa.RecordBatch]:
     automaton = build_automaton(items.value, window)
     for batch in batches:
-        yield batch[[not len(automaton) or next(automaton.iter(f" {normal_text(t or '')} "), None)
-                     is None for t in batch["text"]]]
+        clean = [not len(automaton) or next(automaton.iter(f" {normal_text(t or '')} "), None)
+                 is None for t in batch["text"].to_pylist()]
+        yield batch.filter(pa.array(clean, pa.bool_()))
 
 
 def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[Broadcast]:
@@ -138,7 +140,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                       block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The rows of ``docs``, unchanged, in whose text no benchmark window occurs."""
     for items in item_blocks(benchmark, block_chars):
-        docs = docs.mapInPandas(partial(_keep_clean, items=items, window=window), docs.schema)
+        docs = docs.mapInArrow(partial(_keep_clean, items=items, window=window), docs.schema)
     return docs
 
 

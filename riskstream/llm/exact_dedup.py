@@ -112,11 +112,10 @@ def add_batch(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
 def equal_text_groups(rows: DataFrame) -> DataFrame:
     """Groups of equal texts in a table that is loaded as two deliveries.
 
-    The half with the smaller ids makes the snapshot, the other is the batch.
+    A hash of the id decides which rows make the snapshot and which the batch,
+    so that both are of about the same size however the ids are spread.
     """
-    low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
-    middle = 0 if low is None else (low + high) // 2
-    older = F.coalesce(F.col("doc_id") <= middle, F.lit(True))
+    older = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     return add_batch(build_snapshot(rows.where(older)), rows.where(~older))
 
 
@@ -137,6 +136,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     repeated, one of the repeats stays.
     """
     prepare(docs.sparkSession)
+    own = "_digest"
+    while own in docs.columns:
+        own += "_"
     rows = stored(text_digests(docs), "digests")
     groups = equal_text_groups(rows).select("text_sha256", F.col("doc_id").alias("keep_id"),
                                             "group_size")
@@ -147,13 +149,19 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     repeated = stored(rows.groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("n"))
                       .where("n > 1").select("doc_id").distinct(), "repeats")
     single = dropped.join(repeated, "doc_id", "left_anti").select("doc_id").distinct()
-    plain = (docs.join(sized(single), "doc_id", "left_anti")
+    plain = (docs.where("doc_id is not null").join(sized(single), "doc_id", "left_anti")
              .join(sized(repeated), "doc_id", "left_anti"))
-    if repeated.isEmpty():
-        return plain.select(docs.columns)
-    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), IGNORED, ""), 256)
-    again = (docs.join(repeated, "doc_id", "left_semi").withColumn("_digest", digest)
-             .dropDuplicates(["doc_id", "_digest"]))
-    gone = dropped.select("doc_id", F.col("text_sha256").alias("_digest"))
-    again = again.join(gone, ["doc_id", "_digest"], "left_anti")
-    return plain.select(docs.columns).unionByName(again.select(docs.columns))
+    kept = plain.select(docs.columns)
+    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), IGNORED, ""), 256).alias(own)
+    if not repeated.isEmpty():
+        again = (docs.join(repeated, "doc_id", "left_semi").select("*", digest)
+                 .dropDuplicates(["doc_id", own]))
+        gone = dropped.select("doc_id", F.col("text_sha256").alias(own))
+        kept = kept.unionByName(again.join(gone, ["doc_id", own], "left_anti").select(docs.columns))
+    nameless = docs.where("doc_id is null")
+    if not nameless.isEmpty():
+        # Of a text that only rows without an id have, one row stays.
+        texts = groups.where("keep_id is null").select(F.col("text_sha256").alias(own))
+        kept = kept.unionByName(nameless.select("*", digest).join(texts, own, "left_semi")
+                                .dropDuplicates([own]).select(docs.columns))
+    return kept

@@ -429,7 +429,10 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, words: int = 5, numerator: int = 4, denominator: int = 5
                      ) -> DataFrame:
-    """The rows of ``docs`` with one document of each component, that of the smallest id."""
+    """The rows of ``docs`` with one document of each component, that of the smallest id.
+
+    Rows without an id take no part in the join and stay.
+    """
     found = similar_documents(docs, words, numerator, denominator)
     dropped = stored(found.where("doc_id <> component_id").select("doc_id").distinct(),
                      "near-copies")

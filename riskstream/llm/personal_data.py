@@ -13,26 +13,29 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha256
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.llm.storage import prepare, read_corpus, texts
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address is a run of the first before an at sign and the second behind it.
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+#: A match can only start with a run of digits, so that long runs are read once.
+ADDRESS = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ["email", "ip", "card", "phone"]
 
 #: Tokens that the field labels: with an at sign, or with seven digits or more.
-CANDIDATE = re.compile(r"\S*@\S*|\+?[(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
-#: Documents from which the weights are learnt, at most.
+CANDIDATE = re.compile(r"(?<!\S)[^\s@]*+@\S*|\+?[(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
+#: Documents from which the weights are learnt, about.
 SAMPLE_ROWS = 2000
 #: Log-odds by which tokens of the same content favour the same label.
 SKIP_WEIGHT = 8.0
@@ -45,13 +48,27 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def mail_spans(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses, found from their at signs."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in MAILBOX:
+            start -= 1
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            end = domain.end()
+            yield start, end
+        at = text.find("@", max(at + 1, end))
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of all plain matches, by kind and start."""
-    spans = []
-    if "@" in text:
-        spans += [(0, *m.span()) for m in EMAIL.finditer(text)]
-    spans += [(1, *m.span()) for m in ADDRESS.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+    spans = [(0, *span) for span in mail_spans(text)]
+    for m in ADDRESS.finditer(text):
+        parts = [part.lstrip("0") for part in m.group().split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
+            spans.append((1, *m.span()))
     for m in CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -89,18 +106,27 @@ def tokens_of(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, i
     return [(label, start, end) for start, end, label in sorted(taken + rest)]
 
 
+def observations(texts: Iterable[str]) -> Counter[tuple[str | None, int, int]]:
+    """How often each shape has each label, and each label follows another (without a shape)."""
+    seen = Counter()
+    for text in texts:
+        found = tokens_of(text, pattern_spans(text))
+        seen.update((shape(text[start:end]), label, 0) for label, start, end in found)
+        seen.update((None, one[0], other[0]) for one, other in zip(found, found[1:]))
+    return seen
+
+
 class SkipChainField:
-    """Learnt log weights of shapes and of neighbouring labels."""
+    """Log weights of shapes and of neighbouring labels, learnt from ``observations``."""
 
-    def __init__(self, sample: list[str]):
+    def __init__(self, seen: dict[tuple[str | None, int, int], int]):
         labels = len(KINDS) + 1
         shapes, pairs = defaultdict(Counter), np.ones((labels, labels))
-        for text in sample:
-            found = tokens_of(text, pattern_spans(text))
-            for label, start, end in found:
-                shapes[shape(text[start:end])][label] += 1
-            for one, other in zip(found, found[1:]):
-                pairs[one[0], other[0]] += 1
+        for (own, label, following), count in seen.items():
+            if own is None:
+                pairs[label, following] += count
+            else:
+                shapes[own][label] += count
         self.shapes = {s: np.log([(c[k] + 0.5) / (c.total() + labels / 2) for k in range(labels)])
                        for s, c in shapes.items()}
         self.unseen = np.log(np.array([0.8, *[0.2 / len(KINDS)] * len(KINDS)]))
@@ -162,30 +188,46 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in sorted(spans))
 
 
-def _find(batches: Iterator[pd.DataFrame], field: SkipChainField) -> Iterator[pd.DataFrame]:
+def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = observations(text for batch in batches for text in batch["text"].to_pylist())
+    rows = [(*key, count) for key, count in seen.items()]
+    columns = zip(*rows) if rows else [[]] * 4
+    kinds = (pa.string(), pa.int32(), pa.int32(), pa.int64())
+    yield pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, kinds)],
+                          ["shape", "label", "following", "n"])
+
+
+def _find(batches: Iterator[pa.RecordBatch], field: SkipChainField) -> Iterator[pa.RecordBatch]:
+    names = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for text in batch["text"].to_pylist():
             base = pattern_spans(text)
             counts = Counter(kind for kind, _, _ in base)
-            rows.append((doc_id, *(counts[k] for k in range(len(KINDS))),
+            rows.append((*(counts[k] for k in range(len(KINDS))),
                          sha256(_joined(base).encode()).hexdigest(),
                          _joined(base + field.spans(text, base))))
-        yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256",
-                                          "spans"])
+        columns = zip(*rows) if rows else [[]] * len(names)
+        kinds = [pa.int64()] * len(KINDS) + [pa.string()] * 2
+        yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, kinds)], ["doc_id", *names])
 
 
 def find_personal_data(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Per row, counts of plain matches by kind, their digest, and all spans found.
 
-    Null and empty texts have none. The weights come from at most ``rows``
-    documents that hold an at sign or a long number, chosen by a hash.
+    Null and empty texts have none; repeated and null ids keep their rows. The
+    weights come from about ``rows`` documents that hold an at sign or a long
+    number, chosen by a hash; only counts of their tokens reach the driver.
     """
     prepare(docs.sparkSession)
-    sample = (texts(docs).where(F.col("text").rlike("@|[0-9]{7}"))
-              .orderBy(F.xxhash64("doc_id", "text")).limit(rows))
-    field = SkipChainField([r.text for r in sample.collect()])
-    return texts(docs).mapInPandas(
+    place = F.xxhash64("doc_id", "text")
+    told = texts(docs).where(F.col("text").rlike("@|[0-9]{7}"))
+    last = told.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    seen = (told.where(place <= F.lit(last).cast("long")).mapInArrow(
+        _observe, "shape string, label int, following int, n bigint")
+        .groupBy("shape", "label", "following").agg(F.sum("n")).collect())
+    field = SkipChainField({(own, label, following): n for own, label, following, n in seen})
+    return texts(docs).mapInArrow(
         partial(_find, field=field), "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, "
                                      "n_phone bigint, base_sha256 string, spans string")
 

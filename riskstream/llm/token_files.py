@@ -18,14 +18,13 @@ from functools import lru_cache, partial
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskstream.llm.storage import read_corpus, stored, texts
+from riskstream.llm.storage import read_corpus, spread_files, stored, texts
 from riskstream.session import new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -90,8 +89,8 @@ def record_batch(ids: np.ndarray) -> pa.RecordBatch:
                             for x in (padded, mask)], schema=SCHEMA)
 
 
-def _write(batches: Iterator[pd.DataFrame], folder: str, tokenizer_file: str
-           ) -> Iterator[pd.DataFrame]:
+def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str
+           ) -> Iterator[pa.RecordBatch]:
     """Write one file for the rows of a task, under a name of this attempt alone."""
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
@@ -99,8 +98,8 @@ def _write(batches: Iterator[pd.DataFrame], folder: str, tokenizer_file: str
     doc_ids, lengths, waiting, held = [], [], [], 0
     with store.open_output_stream(f"{path}.arrow") as out, pa.ipc.new_file(out, SCHEMA) as writer:
         for batch in batches:
-            doc_ids += batch["doc_id"].tolist()
-            for encoded in encoder(tokenizer_file).encode(batch["text"].tolist()):
+            doc_ids += batch["doc_id"].to_pylist()
+            for encoded in encoder(tokenizer_file).encode(batch["text"].to_pylist()):
                 ids = np.frombuffer(encoded + END, np.uint16)
                 lengths.append(len(ids))
                 waiting.append(ids)
@@ -118,8 +117,8 @@ def _write(batches: Iterator[pd.DataFrame], folder: str, tokenizer_file: str
         with store.open_output_stream(f"{path}.index.arrow") as out:
             with pa.ipc.new_file(out, INDEX) as writer:
                 writer.write_table(index)
-        yield pd.DataFrame([(f"{folder}/{path.rsplit('/', 1)[1]}", doc_ids[0], int(ends[-1]))],
-                           columns=["path", "first_id", "n_tokens"])
+        yield pa.record_batch([[f"{folder}/{path.rsplit('/', 1)[1]}"], pa.array(doc_ids[:1], pa.int64()),
+                               ends[-1:]], ["path", "first_id", "n_tokens"])
 
 
 class TokenFile:
@@ -157,31 +156,31 @@ class TokenFile:
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> DataFrame:
     """Write the documents' ids below ``folder``; return the files in order.
 
-    Null and empty texts have only the end id. The result names only files of
+    Null and empty texts have only the end id; documents without an id come
+    first. The result names only files of
     tasks that succeeded, with the number of ids in all files before each.
     """
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    files = stored(ordered.mapInPandas(partial(_write, folder=folder,
-                                               tokenizer_file=tokenizer_file), MANIFEST),
+    files = stored(ordered.mapInArrow(partial(_write, folder=folder,
+                                              tokenizer_file=tokenizer_file), MANIFEST),
                    "token-file-list")
     before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("before", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
-def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, before in zip(batch["path"], batch["before"]):
-            file = TokenFile(path)
-            index = file.index.to_pandas()
-            index["ids_crc32"] = [crc32(file.tokens(start, count).astype("<u4").tobytes())
-                                  for start, count in zip(index["start"], index["n_tokens"])]
-            index["start"] += before
-            yield index
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, before in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+        file = TokenFile(path)
+        starts, counts = (file.index[name].to_numpy() for name in ("start", "n_tokens"))
+        sums = [crc32(file.tokens(start, count).astype("<u4").tobytes())
+                for start, count in zip(starts.tolist(), counts.tolist())]
+        yield from pa.table([file.index["doc_id"], starts + before, counts, pa.array(sums, pa.int64())],
+                            ["doc_id", "start", "n_tokens", "ids_crc32"]).to_batches()
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's ids lie in the written token files, with their checksum."""
     files = write_token_files(read_corpus(spark, data_dir), new_run_dir(spark, "token-files"),
                               os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return files.select("path", "before").repartition(F.col("path")).mapInPandas(
+    return spread_files(files.select("path", "before")).mapInArrow(
         _read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

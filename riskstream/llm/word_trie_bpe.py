@@ -18,6 +18,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -201,11 +202,11 @@ def encoder(path: str) -> WordTrieEncoder:
     return WordTrieEncoder(path)
 
 
-def _encode(batches: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame]:
+def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = encoder(path).encode(batch["text"].tolist())
-        yield pd.DataFrame({"doc_id": batch["doc_id"],
-                            "token_ids": [np.frombuffer(i, "<u4").astype(np.int32) for i in ids]})
+        ids = encoder(path).encode(batch["text"].to_pylist())
+        lists = pa.array([np.frombuffer(i, "<i4") for i in ids], pa.list_(pa.int32()))
+        yield pa.record_batch([batch["doc_id"], lists], ["doc_id", "token_ids"])
 
 
 def _digests(batches: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame]:
@@ -226,7 +227,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row; null and empty texts have no ids."""
-    return texts(docs).mapInPandas(partial(_encode, path=path or tokenizer_path()),
+    return texts(docs).mapInArrow(partial(_encode, path=path or tokenizer_path()),
                                    "doc_id bigint, token_ids array<int>")
 
 

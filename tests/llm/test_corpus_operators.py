@@ -195,7 +195,7 @@ def test_secrets_by_owner(spark):
 def test_personal_data_is_found_again_without_its_prefix(spark):
     number = "+1 (301) 555-0346"
     sample = [f"call {number} or 4952935900253052 now", "mail a.b@mail.example.com"] * 20
-    field = personal_data.SkipChainField(sample)
+    field = personal_data.SkipChainField(personal_data.observations(sample))
     text = f"call {number} now. Later only (301) 555-0346 stood there; 10.0.0.1, 300.1.1.1"
     base = personal_data.pattern_spans(text)
     assert [text[a:b] for _, a, b in base] == ["10.0.0.1", number]
