@@ -121,83 +121,112 @@ def _digest(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _sets(batches: Iterator[pd.DataFrame], words: int, numerator: int, denominator: int
-          ) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sizes, digests, parts = [], [], []
-        for shingles in shingle_sets([t.encode() for t in batch["text"]], words):
-            sizes.append(len(shingles))
-            digests.append(_digest(shingles))
-            parts.append(part_signatures(shingles, numerator, denominator).view(np.int64))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests,
-                            "parts": parts})
+        sets = [(len(shingles), _digest(shingles)) for shingles in
+                shingle_sets([t.encode() for t in batch["text"]], words)]
+        sizes, digests = zip(*sets) if sets else ((), ())
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests})
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _by_bucket(batches: Iterator[pa.RecordBatch], buckets: int, words: int, numerator: int,
+               denominator: int) -> Iterator[pa.RecordBatch]:
     """Parts of many documents at once, packed by bucket.
 
-    Of a part that several of them have, two go to its bucket, where it meets
-    those of other tasks. The others need no more partners; they go to a
-    bucket below zero, so that a part of very many documents never piles up.
+    In its bucket a part is told from others by four bytes of its hash and its
+    size class, and a document by its place among ``ids``, which come once for
+    all buckets. Parts that are taken for equal by mistake only cost a comparison.
+
+    Of a part that several of these documents have, two go to its bucket, where
+    it meets those of other tasks. The others need no more partners; they go to
+    a bucket below zero, so that a part of very many documents never piles up.
     """
-    def pack(lists: list[np.ndarray], ids: list[int], turn: int) -> pa.RecordBatch:
+    schema = pa.schema([("bucket", pa.int64()), ("pack", pa.int64()), ("hashes", pa.binary()),
+                        ("classes", pa.binary()), ("places", pa.binary()), ("ids", pa.binary())])
+    pack = TaskContext.get().partitionId() << 32
+
+    def packed(lists: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
         parts = np.concatenate(lists)
-        docs = np.repeat(np.array(ids, np.int64), [len(own) for own in lists])
-        bucket = (mix(parts.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        place = np.repeat(np.arange(len(lists), dtype=np.uint16), [len(own) for own in lists])
+        mixed = mix(parts)
+        bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((parts, bucket))
-        parts, docs, bucket = parts[order], docs[order], bucket[order]
-        bucket[2:][parts[2:] == parts[:-2]] = -1 - turn % buckets
-        order = np.argsort(bucket, kind="stable")
-        parts, docs, bucket = parts[order], docs[order], bucket[order]
+        same, bucket = parts[order], bucket[order]
+        bucket[2:][same[2:] == same[:-2]] = -1 - (pack & 0xFFFFFFFF) % buckets
+        again = np.lexsort((place[order], bucket))
+        order, bucket = order[again], bucket[again]
+        columns = mixed[order].astype(np.uint32), parts[order].astype(np.uint8), place[order]
         starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-        spans = [slice(low, high) for low, high in zip(starts, [*starts[1:], len(bucket)])]
-        return pa.record_batch([bucket[starts], [parts[s].tobytes() for s in spans],
-                                [docs[s].tobytes() for s in spans]], ["bucket", "parts", "docs"])
+        rows = [{"bucket": int(bucket[low]), "pack": pack,
+                 **dict(zip(("hashes", "classes", "places"), (c[low:high].tobytes() for c in columns)))}
+                for low, high in zip(starts, [*starts[1:], len(bucket)])]
+        return pa.RecordBatch.from_pylist([*rows, {"pack": pack, "ids": np.array(ids, np.int64).tobytes()}],
+                                          schema)
 
-    lists, ids, held, turn = [], [], 0, TaskContext.get().partitionId()
+    lists, ids, held = [], [], 0
     for batch in batches:
-        for doc_id, parts in zip(batch["doc_id"].to_pylist(), batch["parts"]):
-            lists.append(parts.values.to_numpy())
-            ids.append(doc_id)
-            held += len(lists[-1])
-            if held >= PACKED_PARTS:
-                yield pack(lists, ids, turn)
-                lists, ids, held, turn = [], [], 0, turn + 1
+        texts = [text.encode() for text in batch["text"].to_pylist()]
+        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(texts, words)):
+            parts = part_signatures(shingles, numerator, denominator)
+            if len(parts):
+                lists.append(parts)
+                ids.append(doc_id)
+                held += len(parts)
+            if held >= PACKED_PARTS or len(ids) == 1 << 16:
+                yield packed(lists, ids)
+                lists, ids, held, pack = [], [], 0, pack + 1
     if held:
-        yield pack(lists, ids, turn)
+        yield packed(lists, ids)
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts that occur more than once in their bucket, with their documents."""
-    rows = (row.values() for batch in batches for row in batch.to_pylist())
-    for bucket, own in groupby(rows, lambda row: [*row][0]):
-        if bucket < 0:
-            found = ((np.frombuffer(parts, np.int64), np.frombuffer(docs, np.int64))
-                     for _, parts, docs in own)
-        else:
-            _, parts, docs = zip(*own)
-            parts, docs = (np.frombuffer(b"".join(x), np.int64) for x in (parts, docs))
+    """Parts that occur more than once in their bucket, with the places of their documents."""
+    def columns(row: dict) -> list[np.ndarray]:
+        hashes, classes, places = (np.frombuffer(row[name], kind) for name, kind in (
+            ("hashes", np.uint32), ("classes", np.uint8), ("places", np.uint16)))
+        # Buckets below zero hold parts of all buckets, whose hashes tell them apart as well.
+        return [hashes.astype(np.int64) << 8 | classes, np.full(len(hashes), row["pack"]), places]
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for bucket, own in groupby(rows, itemgetter("bucket")):
+        found = map(columns, own)
+        if bucket >= 0:
+            parts, packs, places = map(np.concatenate, zip(*found))
             order = np.argsort(parts, kind="stable")
-            parts, docs = parts[order], docs[order]
-            same = parts[1:] == parts[:-1]
-            kept = np.r_[False, same] | np.r_[same, False]
-            found = [(parts[kept], docs[kept])]
-        for parts, docs in found:
-            yield pa.record_batch([parts, docs], ["part", "doc_id"])
+            same = parts[order][1:] == parts[order][:-1]
+            kept = order[np.r_[False, same] | np.r_[same, False]]
+            found = [(parts[kept], packs[kept], places[kept])]
+        for parts, packs, places in found:
+            yield pa.record_batch([parts, packs, places.astype(np.int32)], ["part", "pack", "place"])
+
+
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for pack, ids in zip(batch["pack"].to_pylist(), batch["ids"].to_pylist()):
+            ids = np.frombuffer(ids, np.int64)
+            yield pa.record_batch([np.full(len(ids), pack), np.arange(len(ids), dtype=np.int32), ids],
+                                  ["pack", "place", "doc_id"])
 
 
-def shared_parts(sets: DataFrame) -> DataFrame:
+def shared_parts(rows: DataFrame, shingles: int, words: int, numerator: int, denominator: int
+                 ) -> DataFrame:
     """``part`` and ``doc_id`` of every part that several documents have.
 
     Most parts belong to one document. They are found as packed numbers, which
     take a fraction of the memory and shuffle of a row each. The number of
-    buckets grows with the input, so that one always fits a task.
+    buckets grows with the number of ``shingles`` in all texts, so that one
+    always fits a task.
     """
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    packed = sets.select("doc_id", "parts").where(F.size("parts") > 0).mapInArrow(
-        partial(_by_bucket, buckets=1 + total // BUCKET_SHINGLES), "bucket bigint, parts binary, docs binary")
-    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _repeated, "part bigint, doc_id bigint")
+    packed = stored(rows.mapInArrow(
+        partial(_by_bucket, buckets=1 + shingles // BUCKET_SHINGLES, words=words, numerator=numerator,
+                denominator=denominator),
+        "bucket bigint, pack bigint, hashes binary, classes binary, places binary, ids binary"),
+        "packed-parts")
+    found = (packed.where("bucket is not null").drop("ids").repartition("bucket")
+             .sortWithinPartitions("bucket").mapInArrow(_repeated, "part bigint, pack bigint, place int"))
+    names = packed.where("bucket is null").select("pack", "ids").mapInArrow(
+        _named, "pack bigint, place int, doc_id bigint")
+    return found.join(names, ["pack", "place"]).select("part", "doc_id").distinct()
 
 
 def similar_groups(members: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -386,8 +415,8 @@ def similar_documents(docs: DataFrame, words: int = 5, numerator: int = 4, denom
     prepare(docs.sparkSession)
     setting = {"words": words, "numerator": numerator, "denominator": denominator}
     rows = texts(docs).where("doc_id is not null")
-    sets = stored(rows.mapInPandas(partial(_sets, **setting), "doc_id bigint, n_shingles bigint, "
-                                   "digest binary, parts array<bigint>"), "shingle-sets")
+    sets = stored(rows.mapInPandas(partial(_sets, words=words), "doc_id bigint, n_shingles bigint, "
+                                   "digest binary"), "shingle-sets")
     full = sets.where("n_shingles > 0")
     firsts = stored(full.groupBy("digest").agg(F.min("doc_id").alias("first_id"),
                                                F.count(F.lit(1)).alias("n")), "distinct-sets")
@@ -395,7 +424,12 @@ def similar_documents(docs: DataFrame, words: int = 5, numerator: int = 4, denom
     copies = stored(full.select("doc_id", "digest").join(sized(repeated.drop("n")), "digest")
                     .where("doc_id <> first_id").distinct(), "copies")
     distinct = full.join(sized(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
-    parts = stored(shared_parts(distinct), "shared-parts")
+    # A text whose set another document stands for needs no search of its own.
+    several = full.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    gone = stored(copies.select("doc_id").distinct().join(several, "doc_id", "left_anti"), "copy-ids")
+    shingles = distinct.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    parts = stored(shared_parts(rows.join(sized(gone), "doc_id", "left_anti"), shingles, **setting),
+                   "shared-parts")
     kept = (distinct.select("doc_id", "digest", "n_shingles")
             .join(sized(repeated.select("digest", "n")), "digest", "left").groupBy("doc_id").agg(
                 F.max("n_shingles").alias("n_shingles"),
@@ -416,7 +450,7 @@ def similar_documents(docs: DataFrame, words: int = 5, numerator: int = 4, denom
     counts = stored(found.where("digest is not null").select("digest", "n").union(
         repeated.select("digest", F.col("n") - 1)).groupBy("digest").agg(
             F.sum("n").alias("n_links")), "link-counts")
-    return (sets.drop("parts").join(sized(counts), "digest", "left")
+    return (sets.join(sized(counts), "digest", "left")
             .join(sized(components), F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))

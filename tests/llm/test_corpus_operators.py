@@ -240,10 +240,14 @@ def test_backoff_scores(spark):
 def test_shared_parts_equal_a_plain_count(spark, monkeypatch):
     """Every part of several documents is found, also one that all of them have."""
     pick = np.random.default_rng(8)
-    table = [(i, 100, sorted({7, *map(int, pick.integers(0, 3000, 40))})) for i in range(500)]
-    table.append((900, 0, []))
-    df = spark.createDataFrame(table, "doc_id long, n_shingles long, parts array<long>").repartition(5)
-    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 10_000)
-    found = sorted(map(tuple, jaccard_join.shared_parts(df).collect()))
-    counts = Counter(part for _, _, parts in table for part in parts)
-    assert found == sorted((p, i) for i, _, parts in table for p in parts if counts[p] > 1)
+    texts = {i: " ".join(f"w{w}" for w in pick.integers(0, 12, 7)) + " end" for i in range(400)}
+    texts |= {900: "", 901: "the very same end", 902: "the very same end"}
+    parts = {i: jaccard_join.part_signatures(s, 4, 5).tolist() for i, s in
+             zip(texts, shingle_sets([t.encode() for t in texts.values()], 2))}
+    counts = Counter(part for own in parts.values() for part in own)
+    wanted = sorted((i, part & 255) for i, own in parts.items() for part in own if counts[part] > 1)
+    monkeypatch.setattr(jaccard_join, "PACKED_PARTS", 300)
+    rows = documents(spark, texts).select("doc_id", "text").repartition(5)
+    found = jaccard_join.shared_parts(rows, 9_000_000, 2, 4, 5).collect()
+    assert len(wanted) > 500 and sorted((r.doc_id, r.part & 255) for r in found) == wanted
+    assert len({r.part for r in found}) == sum(n > 1 for n in counts.values())
