@@ -45,7 +45,7 @@ FREQUENT = 32
 #: Shingles of all members of a group, about; it bounds what a task holds.
 GROUP_SHINGLES = 100_000
 #: Shingles of all documents whose parts share a bucket, and parts that a task packs at once.
-BUCKET_SHINGLES, PACKED_PARTS = 2_000_000, 1_000_000
+BUCKET_SHINGLES, PACKED_PARTS = 500_000, 250_000
 #: Members of one column of the token-group matrix.
 COLUMN_MEMBERS = 16
 
