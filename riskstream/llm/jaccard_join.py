@@ -265,10 +265,14 @@ def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Dat
     settled by their count. For more frequent ones, each document leaves out
     the few most frequent of its parts, since any partner shares more parts
     than these; passages found in many documents then bring none together.
+    Similar documents share many parts at once. Of the less frequent parts with
+    the very same documents, which a hash of their ids tells, one is enough.
     """
     counted = stored(parts.groupBy("part").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("n > 1"), "equal-parts")
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("owners"))
+        .where("n > 1").groupBy("n", "low", "high", "owners", F.when(F.col("n") > FREQUENT, F.col("part")))
+        .agg(F.min("part").alias("part")).select("part", "n", "low", "high"), "equal-parts")
     pairs = counted.where("n = 2").select(
         "part", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id"))
     shared = stored(parts.join(sized(counted.where("n > 2").select("part", "n")), "part"),
