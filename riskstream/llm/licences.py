@@ -1,10 +1,12 @@
 """Find licence statements by a trained paragraph classifier.
 
 A logistic regression over hashed word pairs tells the licence family of a
-paragraph. It is trained on the usual notices of each family, cut and mixed
-with ordinary text, against paragraphs of the corpus as the unknown class. A
-family counts only if its probability exceeds what ordinary paragraphs reach
-and if the paragraph shares enough word pairs with a notice of that family.
+passage. It is trained on the usual notices of each family, alone and mixed
+with ordinary text, against passages of the corpus as the unknown class. A
+family counts only if its probability exceeds what ordinary passages kept out
+of training reach, and if the passage holds most of a notice of that family and
+no more of another family's. Headers are often wrapped at some 70 characters,
+so short lines are read together with those that follow.
 All of it is DataFrame functions and Spark's own estimators.
 """
 
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskstream.llm.storage import read_corpus, stored
@@ -22,23 +24,51 @@ from riskstream.llm.storage import read_corpus, stored
 NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", "You may not use this file except in compliance with the Apache License."),
+    ("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this "
+               "file except in compliance with the License."),
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy."),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+            "software and associated documentation files (the Software), to deal in the Software "
+            "without restriction."),
+    ("isc", "Released under the ISC License."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted."),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the "
             "terms of the GNU General Public License."),
+    ("gpl", "GNU General Public License, Version 2."),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("lgpl", "This library is free software: you can redistribute it and/or modify it under the "
+             "terms of the GNU Lesser General Public License."),
+    ("lgpl", "GNU Lesser General Public License, Version 2.1."),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the "
+             "terms of the GNU Affero General Public License."),
+    ("agpl", "GNU Affero General Public License, Version 3."),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl", "Licensed under the Mozilla Public License, version 2.0."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, "
             "are permitted provided that the following conditions are met."),
     ("bsd", "Released under the BSD 3-Clause License."),
+    ("bsd", "Use of this source code is governed by a BSD-style license."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the "
+            "Eclipse Public License 2.0."),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
     ("cc", "Licensed under CC BY-NC 4.0."),
     ("cc", "This work is licensed under a Creative Commons Attribution 4.0 License."),
 ]
 FAMILIES = ["unknown", *dict.fromkeys(family for family, _ in NOTICES)]
-#: Paragraphs of the corpus that stand for ordinary text in training, at most.
+#: Passages of the corpus that stand for ordinary text in training, at most.
 SAMPLE_ROWS = 2000
+#: Ordinary passages that each notice is mixed with in training.
+MIXED_ROWS = 20
 FEATURES = 1 << 12
-#: Share of a notice's word pairs that a paragraph must hold to confirm it.
+#: Share of a notice's word pairs that a passage must hold to confirm it.
 LEAST_SHARE = 0.6
+#: Longest line that may be wrapped, and lines of a passage of such lines.
+WRAPPED_LENGTH, WRAPPED_LINES = 120, 4
 
 
 def word_pairs(text: Column) -> Column:
@@ -49,10 +79,27 @@ def word_pairs(text: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``place`` and ``paragraph`` for every line with text."""
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    return (docs.select("doc_id", F.posexplode(lines).alias("place", "paragraph"))
-            .where(F.length(F.trim("paragraph")) > 0))
+    """``doc_id``, ``text_key``, ``place`` and ``paragraph`` for every line with text.
+
+    A short line comes with the short ones right after it, up to a blank line
+    or one that holds nothing but comment marks. ``text_key`` tells rows that
+    share an id from each other.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias("lines"))
+
+    def passage(line: Column, place: Column) -> Column:
+        found, wrapped = [line], F.length(line) <= WRAPPED_LENGTH
+        for further in range(1, WRAPPED_LINES):
+            after = F.get("lines", place + further)
+            wrapped = wrapped & (F.length(after) <= WRAPPED_LENGTH) & after.rlike(r"[\p{L}\p{N}]")
+            found.append(F.when(wrapped, after))
+        return F.concat_ws(" ", *found)
+
+    return (rows.select("doc_id", "text_key", "lines", F.posexplode("lines").alias("place", "line"))
+            .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+            .select("doc_id", "text_key", "place",
+                    passage(F.col("line"), F.col("place")).alias("paragraph")))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
@@ -61,21 +108,26 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def train(lines: DataFrame, rows: int = SAMPLE_ROWS):
-    """The classifier, and the probability that no ordinary paragraph exceeded."""
+    """The classifier, and the probability that no ordinary passage exceeded.
+
+    A fifth of the ordinary passages is kept out of training to find that limit.
+    """
     spark = lines.sparkSession
     notices = spark.createDataFrame([(float(FAMILIES.index(f)), n) for f, n in NOTICES],
                                     "label double, paragraph string")
     ordinary = stored(lines.where(~F.lower("paragraph").rlike("licen[sc]e|permi(t|ssion)"))
                       .orderBy(F.xxhash64("doc_id", "place", "paragraph")).limit(rows)
                       .select(F.lit(0.0).alias("label"), "paragraph"), "ordinary-paragraphs")
+    kept_out = F.pmod(F.xxhash64(F.lit("kept out"), "paragraph"), F.lit(5)) == 0
     each = F.array(*[F.struct(F.lit(float(FAMILIES.index(f))).alias("label"), F.lit(n).alias("notice"))
                      for f, n in NOTICES])
-    mixed = ordinary.limit(20 * len(NOTICES)).withColumn("own", F.get(each, F.pmod(
-        F.xxhash64("paragraph"), F.lit(len(NOTICES))).cast("int"))).select("own.label", F.concat_ws(
-            " ", "own.notice", F.substring("paragraph", 1, 200)).alias("paragraph"))
-    sample = notices.union(mixed).union(ordinary).withColumn("pairs", word_pairs(F.col("paragraph")))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, family="multinomial").fit(_hashed(sample))
-    known = _families(model, _hashed(sample.where("label = 0"))).agg(F.max("probability")).first()[0]
+    mixed = ordinary.where(~kept_out).limit(MIXED_ROWS).select(
+        F.substring("paragraph", 1, 200).alias("other"), F.explode(each).alias("own")).select(
+            "own.label", F.concat_ws(" ", "own.notice", "other").alias("paragraph"))
+    sample = notices.union(mixed).union(ordinary.where(~kept_out))
+    paired = lambda passages: _hashed(passages.withColumn("pairs", word_pairs(F.col("paragraph"))))
+    model = LogisticRegression(regParam=1e-3, maxIter=30, family="multinomial").fit(paired(sample))
+    known = _families(model, paired(ordinary.where(kept_out))).agg(F.max("probability")).first()[0]
     return model, max(0.5, known or 0.0)
 
 
@@ -89,33 +141,56 @@ def _families(model, rows: DataFrame) -> DataFrame:
                                         .cast("int"))))
 
 
-def notice_share(pairs: Column, family: Column) -> Column:
-    """The largest share of a notice of the family whose word pairs are in the paragraph."""
-    shares = []
-    for name, notice in NOTICES:
+def notice_shares(pairs: Column) -> Column:
+    """Per family, the largest share of a notice whose word pairs are in the passage."""
+    def share(notice: str) -> Column:
         own = word_pairs(F.lit(notice))
-        shares.append(F.when(family == name, F.size(F.array_intersect(pairs, own)) / F.size(own))
-                      .otherwise(0.0))
-    return F.greatest(*shares)
+        return F.size(F.array_intersect(pairs, own)) / F.size(own)
+
+    return F.create_map(*[part for family in FAMILIES[1:] for part in (
+        F.lit(family), F.array_max(F.array(*[share(n) for f, n in NOTICES if f == family])))])
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``place``, ``family`` and figures of every confirmed licence paragraph."""
+    """``doc_id``, ``text_key``, ``place``, ``family`` and figures of every licence statement.
+
+    Neighbouring passages of one family are one statement; ``place`` is the line
+    on which the passage that holds most of a notice starts. Rows without text
+    have none, and rows that repeat both id and text count once.
+    """
     lines = paragraphs(docs)
     model, threshold = train(lines)
     rows = _hashed(lines.withColumn("pairs", word_pairs(F.col("paragraph"))))
-    return (_families(model, rows).where(F.col("probability") > threshold)
-            .withColumn("share", notice_share(F.col("pairs"), F.col("family")))
-            .where(F.col("share") >= LEAST_SHARE)
-            .select("doc_id", "place", "family", "probability", "share"))
+    likely = (_families(model, rows).where(F.col("probability") > threshold)
+              .select("doc_id", "text_key", "place", "family", "probability",
+                      notice_shares(F.col("pairs")).alias("shares"))
+              .withColumn("share", F.col("shares")[F.col("family")])
+              .where((F.col("share") >= LEAST_SHARE)
+                     & (F.col("share") >= F.array_max(F.map_values("shares")))))
+    key = ["doc_id", "text_key", "family"]
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*key).orderBy("place"))
+    best = F.max(F.struct("share", "place", "probability")).alias("best")
+    return (likely.drop("shares").dropDuplicates([*key, "place"]).withColumn("run", run)
+            .groupBy(*key, "run").agg(best)
+            .select("doc_id", "text_key", "best.place", "family", "best.probability", "best.share"))
 
 
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the licence families that its paragraphs state; none for most."""
-    docs = read_corpus(spark, data_dir)
-    found = find_licences(docs).groupBy("doc_id").agg(
+    """Per document, the licence families that it states; none for most."""
+    return document_licences(read_corpus(spark, data_dir))
+
+
+def document_licences(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``families`` and the number of statements, ``n_paragraphs``, of every row.
+
+    Null and empty texts have none. Rows that share an id, or have none, each
+    get what their own text states.
+    """
+    found = find_licences(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.sort_array(F.collect_set("family")).alias("families"),
         F.count(F.lit(1)).alias("n_paragraphs"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    return rows.join(found, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")),
+                     "left").select(
         "doc_id", F.coalesce("families", F.expr("cast(array() as array<string>)")).alias("families"),
         F.coalesce("n_paragraphs", F.lit(0)).alias("n_paragraphs"))

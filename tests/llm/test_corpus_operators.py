@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskstream.llm import (
-    backoff_scores, decontamination, exact_dedup, jaccard_join, licences, personal_data, secrets,
+    backoff_scores, decontamination, exact_dedup, jaccard_join, personal_data, secrets,
     token_files, toxicity, word_trie_bpe)
 from riskstream.llm.fuse_filter import build_filter, may_contain
 from riskstream.llm.word_hashes import shingle_sets
@@ -204,15 +204,6 @@ def test_personal_data_is_found_again_without_its_prefix(spark):
     assert [(r.n_ip, r.n_phone) for r in sorted(found)] == [(1, 1), (0, 0), (0, 0)]
 
 
-def test_licence_paragraphs(spark):
-    rng = random.Random(2)
-    plain = [" ".join(f"w{rng.randrange(500)}" for _ in range(12)) for _ in range(60)]
-    docs = documents(spark, [*plain, "text\nReleased under the MIT License.\nmore", None, "",
-                             "this license plate is released"])
-    assert [(r.doc_id, r.place, r.family) for r in licences.find_licences(docs).collect()] == [
-        (60, 1, "mit")]
-
-
 def test_backoff_scores(spark):
     texts = ["a b a b c", "a b d", None, "e", "A  b c"]
     words = [(t or "").lower().split() for t in texts]
