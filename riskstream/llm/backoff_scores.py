@@ -1,97 +1,178 @@
-"""Stupid-backoff language-model scores (Brants et al., 2007) as joins.
-
-Counts of all n-grams of the corpus are tables that are partitioned by a hash
-of the n-gram. Each document's own n-grams are exploded and joined with them,
-longest first: an n-gram that the corpus has settles the score of its last
-word, any other goes on to the next shorter order at a discount.
+"""Stupid-backoff language-model scores (Brants et al., 2007) from the corpus itself.
+
+Each word is scored by the longest sequence ending with it that another
+document has too: the count of the sequence over that of its context, at a
+discount for each order that was left out. A document's own words don't count
+as evidence for it, or else every sequence would be known.
+
+Counts are a table partitioned by a hash of the n-gram. To keep the shuffles
+small, documents are dealt into packs, and a pack sends each of its distinct
+n-grams once, packed with others for the same part of the table. So an n-gram
+of most documents is no more work for its part than one row for each pack. The
+totals return to the pack in the same order, and are summed per document.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm.storage import read_corpus, stored, texts
+from riskstream.llm.storage import read_corpus, texts
+from riskstream.llm.word_hashes import hash_words, mix
 
 ORDER = 3
 DISCOUNT = 0.4
-
-
-def word_grams(docs: DataFrame, order: int) -> DataFrame:
-    """The ``order``-word sequences of each document, one row for each place.
-
-    ``gram1`` to ``gram<order>`` are hashes of the last words of a sequence,
-    ``context<k>`` is that of ``gram<k>`` without its last word.
+#: Bytes of text in a pack, about. It bounds the memory of a task, as does the
+#: part of the count table for as many bytes.
+PACK_BYTES = 4 << 20
+#: Most tasks of a shuffle; each takes several packs of a larger corpus.
+MOST_TASKS = 10_000
+#: Bytes of a hash that tell n-grams of one part of the table apart.
+HASH_BYTES = 5
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+PACKED = "pack bigint, part bigint, grams binary, counts binary"
+TOTALS = "pack bigint, part bigint, totals binary"
+SCORES = "doc_id bigint, n_words bigint, score double"
+
+
+class Grams(NamedTuple):
+    """The distinct n-grams of one pack, in the order of the parts of the count table.
+
+    ``starts`` holds the first of each part. ``places`` has a row for every
+    order from 1: where among ``hashes`` the n-gram is that ends with each
+    word, or -1 if the text has too few words before. ``empty`` is the place of
+    the n-gram without words, which counts all words. ``lengths`` are the
+    documents' numbers of words.
     """
-    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
-    size = F.size("words")
-    places = F.when(size >= order, F.sequence(F.lit(1), size - order + 1)).otherwise(
-        F.expr("cast(array() as array<int>)"))
-
-    def hashes(i: F.Column) -> F.Column:
-        part = lambda k, length: F.xxhash64(F.slice("words", i + order - k, F.lit(length)))
-        return F.struct(*[part(k, k).alias(f"gram{k}") for k in range(1, order + 1)],
-                        *[part(k, k - 1).alias(f"context{k}") for k in range(2, order + 1)])
-
-    return (texts(docs).select("doc_id", words.alias("words"))
-            .select("doc_id", F.explode(F.transform(places, hashes)).alias("gram"))
-            .select("doc_id", "gram.*"))
-
 
-def document_grams(docs: DataFrame, order: int) -> DataFrame:
-    """The distinct sequences of each document, with their count ``n``."""
-    grams = word_grams(docs, order)
-    return grams.groupBy(*grams.columns).agg(F.count(F.lit(1)).alias("n"))
-
-
-def count_table(docs: DataFrame, order: int) -> DataFrame:
-    """``gram`` and its ``count`` in the whole corpus, for all n-grams of one order.
-
-    Each task counts its own n-grams before they are shuffled.
+    hashes: np.ndarray
+    counts: np.ndarray
+    parts: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    empty: int
+    lengths: np.ndarray
+
+
+def pack_grams(texts: list[bytes], order: int, parts: int) -> Grams:
+    """Find the n-grams of up to ``order`` words in a pack."""
+    found = list(hash_words(texts))
+    words = np.concatenate([hashes[:, 0] for hashes, _ in found] or [np.empty(0, np.uint64)])
+    lengths = np.concatenate([np.diff(bounds) for _, bounds in found] or [np.empty(0, np.int64)])
+    within = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    rolled, valid, hashes = np.zeros(len(words), np.uint64), [], []
+    for k in range(order):
+        # The hash of the k words before, moved on by one word, with that word.
+        rolled = np.r_[np.zeros(1, np.uint64), rolled[:-1]][:len(words)] if k else rolled
+        rolled = mix(rolled * _ODD + words + np.uint64(k + 1))
+        valid.append(within >= k)
+        hashes.append(rolled[valid[-1]])
+    every = np.concatenate([*hashes, np.zeros(1, np.uint64)])
+    distinct, at, counts = np.unique(every, return_inverse=True, return_counts=True)
+    counts[at[-1]] = len(words)
+    part = (distinct >> np.uint64(8 * HASH_BYTES)) % np.uint64(parts)
+    by_part = np.argsort(part, kind="stable")
+    moved = np.empty(len(by_part), np.int64)
+    moved[by_part] = np.arange(len(by_part))
+    at, part = moved[at], part[by_part].astype(np.int64)
+    places = np.full((order, len(words)), -1)
+    places[np.array(valid, bool).reshape(places.shape)] = at[:-1]
+    return Grams(distinct[by_part], counts[by_part].astype(np.int64), part,
+                 np.flatnonzero(np.r_[True, part[1:] != part[:-1]]), places, int(at[-1]), lengths)
+
+
+def _texts(table: pa.Table) -> list[bytes]:
+    return [text.encode() for text in table["text"].to_pylist()]
+
+
+def _send(table: pa.Table, order: int, parts: int) -> pa.Table:
+    """The n-grams of a pack and their counts, a row for each part of the count table."""
+    grams = pack_grams(_texts(table), order, parts)
+    short = np.ascontiguousarray(grams.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+    ends = [*grams.starts[1:], len(grams.hashes)]
+    cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(grams.starts, ends)], pa.binary())
+    return pa.table({"pack": [table["pack"][0].as_py()] * len(ends), "part": grams.parts[grams.starts],
+                     "grams": cut(short), "counts": cut(grams.counts)})
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """One part of the count table: the corpus total of every n-gram that was sent."""
+    sent = np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+    hashes = np.zeros((len(sent), 8), np.uint8)
+    hashes[:, :HASH_BYTES] = sent
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+    hashes = hashes.view("<u8").ravel()
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
+    totals = np.empty(len(counts), np.int64)
+    totals[order] = np.repeat(np.add.reduceat(counts[order], starts), np.diff(np.r_[starts, len(counts)]))
+    ends = np.cumsum([len(c) // 8 for c in table["counts"].to_pylist()])
+    return pa.table({"pack": table["pack"], "part": table["part"], "totals": pa.array(
+        [own.tobytes() for own in np.split(totals, ends[:-1])], pa.binary())})
+
+
+def _others(grams: Grams, totals: np.ndarray) -> Iterator[np.ndarray]:
+    """For each order from 0, how often other documents have the n-gram ending with each word."""
+    document = np.repeat(np.arange(len(grams.lengths)), grams.lengths)
+    yield totals[grams.empty] - grams.lengths[document]
+    for places in grams.places:
+        _, at, own = np.unique(document * (len(totals) + 1) + places, return_inverse=True,
+                               return_counts=True)
+        yield np.where(places < 0, 0, totals[places] - own[at])
+
+
+def word_scores(grams: Grams, totals: np.ndarray) -> np.ndarray:
+    """The log score of every word of a pack, given the corpus totals of its n-grams.
+
+    A word that no other document has counts as one of all words, at a further discount.
     """
-    return word_grams(docs, order).groupBy(F.col(f"gram{order}").alias("gram")).agg(
-        F.count(F.lit(1)).alias("count"))
-
-
-def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """``doc_id``, number of scored words and their summed log score.
-
-    The first ``order - 1`` words of a text have no full n-gram and are not
-    scored; a text without a full n-gram scores 0 over 0 words. Rows that
-    repeat an id are scored together.
+    others = _others(grams, totals)
+    before = np.maximum(next(others), 1)
+    scores, left_out = math.log(DISCOUNT) - np.log(before), np.zeros(len(before), np.int64)
+    for k, count in enumerate(others):
+        seen, possible = count > 0, grams.places[k] >= 0
+        left_out = np.where(seen, 0, left_out + (possible & (k > 0)))
+        scores[seen] = np.log(count[seen] / before[seen])
+        before = np.r_[1, count[:-1]][:len(count)]
+    return scores + left_out * math.log(DISCOUNT)
+
+
+def _score(table: pa.Table, totals: pa.Table, order: int, parts: int) -> pa.Table:
+    grams = pack_grams(_texts(table), order, parts)
+    told = totals.sort_by("part")["totals"].to_pylist()
+    scores = word_scores(grams, np.frombuffer(b"".join(told), np.int64))
+    sums = np.diff(np.r_[0.0, np.cumsum(scores)][np.r_[0, np.cumsum(grams.lengths)]])
+    return pa.table({"doc_id": table["doc_id"], "n_words": grams.lengths, "score": sums})
+
+
+def score_documents(docs: DataFrame, order: int = ORDER, pack_bytes: int = PACK_BYTES) -> DataFrame:
+    """``doc_id``, number of words and their summed log score, for every row of ``docs``.
+
+    Words are separated by ASCII white space, and ``A-Z`` count as lower case.
+    The first words of a text are scored by as many words as there are. Null
+    and empty texts score 0 over 0 words. Rows that repeat an id, or have none,
+    are documents of their own; a copy is evidence for the other.
     """
-    rows = stored(document_grams(docs, order), "document-grams")
-    counts = {k: stored(count_table(docs, k), "gram-counts") for k in range(1, order)}
-    counts[order] = rows.groupBy(F.col(f"gram{order}").alias("gram")).agg(
-        F.sum("n").alias("count"))
-    total = counts[1].agg(F.sum("count")).first()[0] or 1
-    settled = []
-    for k in range(order, 0, -1):
-        rows = rows.join(counts[k].withColumnRenamed("gram", f"gram{k}"), f"gram{k}", "left")
-        hits = rows.where("count is not null")
-        if k > 1:
-            below = counts[k - 1].select(F.col("gram").alias(f"context{k}"),
-                                         F.col("count").alias("below"))
-            hits = hits.join(below, f"context{k}")
-        else:
-            hits = hits.withColumn("below", F.lit(total))
-        log_score = F.log(F.col("count") / F.col("below")) + (order - k) * math.log(DISCOUNT)
-        settled.append(hits.groupBy("doc_id").agg(F.sum("n").alias("n_words"),
-                                                  F.sum(F.col("n") * log_score).alias("score")))
-        rows = rows.where("count is null").drop("count", f"gram{k}", f"context{k}")
-    scores = settled[0]
-    for more in settled[1:]:
-        scores = scores.unionByName(more)
-    scores = scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"),
-                                          F.sum("score").alias("score"))
-    return docs.select("doc_id").distinct().join(scores, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        F.coalesce("score", F.lit(0.0)).alias("score"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packs = 1 + size // pack_bytes
+    tasks = min(packs, MOST_TASKS)
+    placed = texts(docs).withColumn("pack", F.pmod(F.xxhash64("doc_id", "text"), F.lit(packs))
+                                    ).repartition(tasks, "pack")
+    sent = placed.groupBy("pack").applyInArrow(
+        lambda table: _send(table, order, packs), PACKED)
+    totals = sent.repartition(tasks, "part").groupBy("part").applyInArrow(_add_up, TOTALS)
+    return placed.groupBy("pack").cogroup(totals.repartition(tasks, "pack").groupBy("pack")).applyInArrow(
+        lambda table, totals: _score(table, totals, order, packs), SCORES)
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how likely the corpus makes its word sequence."""
+    """Per document, how likely the rest of the corpus makes its words."""
     scores = score_documents(read_corpus(spark, data_dir))
     return scores.withColumn("mean_score", F.try_divide("score", "n_words"))

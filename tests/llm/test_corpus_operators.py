@@ -204,28 +204,44 @@ def test_personal_data_is_found_again_without_its_prefix(spark):
     assert [(r.n_ip, r.n_phone) for r in sorted(found)] == [(1, 1), (0, 0), (0, 0)]
 
 
-def test_backoff_scores(spark):
-    texts = ["a b a b c", "a b d", None, "e", "A  b c"]
+@pytest.mark.parametrize("order, pack_bytes", [(2, 1 << 20), (3, 1 << 20), (3, 300)])
+def test_backoff_scores_equal_plain_counts_of_the_other_documents(spark, order, pack_bytes):
+    pick = random.Random(3)
+    texts = ["a b a b c", "a b d", None, "", "e", "e", "only here", "A  b\tc", " ".join("ab" * 400)]
+    texts += [" ".join(pick.choices("abcdefgh", [8, 4, 3, 2, 1, 1, 1, 1], k=9)) for _ in range(60)]
     words = [(t or "").lower().split() for t in texts]
-    grams = {k: Counter(tuple(w[i:i + k]) for w in words for i in range(len(w) - k + 1))
-             for k in (1, 2, 3)}
-    total = grams[1].total()
-
-    def score(gram, order):
-        if order == 1:
-            return math.log(grams[1][gram] / total)
-        if grams[order][gram] > 0:
-            return math.log(grams[order][gram] / grams[order - 1][gram[:-1]])
-        return math.log(0.4) + score(gram[1:], order - 1)
-
-    assert backoff_scores.ORDER >= 3
-    for order in (2, 3):
-        found = backoff_scores.score_documents(documents(spark, texts), order).collect()
-        for row in found:
-            own = words[row.doc_id]
-            own = [tuple(own[i:i + order]) for i in range(len(own) - order + 1)]
-            assert row.n_words == len(own)
-            assert row.score == pytest.approx(sum(score(g, order) for g in own))
+
+    def grams(own):
+        return Counter(tuple(own[i:i + k]) for k in range(1, order + 1) for i in range(len(own) - k + 1)
+                       ) + Counter({(): len(own)})
+
+    corpus = sum(map(grams, words), Counter())
+
+    def score(gram, others):
+        if not gram:
+            return -math.log(others[()])
+        if others[gram]:
+            return math.log(others[gram] / others[gram[:-1]])
+        return math.log(0.4) + score(gram[1:], others)
+
+    rows = documents(spark, texts)
+    found = {r.doc_id: r for r in backoff_scores.score_documents(rows, order, pack_bytes).collect()}
+    assert len(found) == len(texts)
+    for i, own in enumerate(words):
+        others = corpus - grams(own)
+        assert found[i].n_words == len(own)
+        assert found[i].score == pytest.approx(sum(
+            score(tuple(own[max(0, j - order + 1):j + 1]), others) for j in range(len(own))))
+
+
+def test_backoff_scores_of_odd_rows(spark):
+    """Rows without an id or with a repeated one are scored each; a lone text has no evidence."""
+    rows = spark.createDataFrame([(None, "a b"), (None, "a b"), (1 << 60, "a c"), (1 << 60, None)],
+                                 "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.n_words) for r in backoff_scores.score_documents(rows).collect())
+    assert found == [(0, 2), (0, 2), (1 << 60, 0), (1 << 60, 2)]
+    assert backoff_scores.score_documents(rows.limit(0)).collect() == []
+    assert backoff_scores.score_documents(rows.limit(1)).first().score == pytest.approx(2 * math.log(0.4) + math.log(0.4))
 
 
 def test_shared_parts_equal_a_plain_count(spark, monkeypatch):
