@@ -9,7 +9,7 @@ Counts are a table partitioned by a hash of the n-gram. To keep the shuffles
 small, documents are dealt into packs, and a pack sends each of its distinct
 n-grams once, packed with others for the same part of the table. So an n-gram
 of most documents is no more work for its part than one row for each pack. The
-totals return to the pack in the same order, and are summed per document.
+totals return to the pack in the same order, and become a score per document.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ DISCOUNT = 0.4
 PACK_BYTES = 4 << 20
 #: Most tasks of a shuffle; each takes several packs of a larger corpus.
 MOST_TASKS = 10_000
-#: Bytes of a hash that tell n-grams of one part of the table apart.
+#: Bytes of a hash that tell n-grams of one part of the table apart; the others choose the part.
 HASH_BYTES = 5
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 PACKED = "pack bigint, part bigint, grams binary, counts binary"
-TOTALS = "pack bigint, part bigint, totals binary"
+OTHERS = "pack bigint, part bigint, others binary"
 SCORES = "doc_id bigint, n_words bigint, score double"
 
 
@@ -77,17 +77,35 @@ def pack_grams(texts: list[bytes], order: int, parts: int) -> Grams:
     every = np.concatenate([*hashes, np.zeros(1, np.uint64)])
     distinct, at, counts = np.unique(every, return_inverse=True, return_counts=True)
     counts[at[-1]] = len(words)
-    part = (distinct >> np.uint64(8 * HASH_BYTES)) % np.uint64(parts)
+    # The low bits choose the part; the high ones, which are sorted, tell its n-grams apart.
+    part = distinct % np.uint64(1 << 64 - 8 * HASH_BYTES) % np.uint64(parts)
+    part = part.astype(np.min_scalar_type(parts))
     by_part = np.argsort(part, kind="stable")
     moved = np.empty(len(by_part), np.int64)
     moved[by_part] = np.arange(len(by_part))
     at, part = moved[at], part[by_part].astype(np.int64)
     places = np.full((order, len(words)), -1)
     places[np.array(valid, bool).reshape(places.shape)] = at[:-1]
-    return Grams(distinct[by_part], counts[by_part].astype(np.int64), part,
+    return Grams(distinct[by_part] >> np.uint64(64 - 8 * HASH_BYTES), counts[by_part], part,
                  np.flatnonzero(np.r_[True, part[1:] != part[:-1]]), places, int(at[-1]), lengths)
 
 
+def _by_byte(values: np.ndarray, width: int = 8) -> bytes:
+    """The lowest ``width`` bytes of whole numbers, all first bytes first, and so on.
+
+    Sorted hashes and small counts have long runs of one byte then, which a shuffle compresses.
+    """
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_bytes(columns: list[bytes], width: int = 8) -> np.ndarray:
+    """The numbers of several ``_by_byte`` results, one after the other."""
+    parts = [np.frombuffer(column, np.uint8).reshape(width, -1) for column in columns]
+    values = np.zeros((sum(part.shape[1] for part in parts), 8), np.uint8)
+    np.concatenate([part.T for part in parts], out=values[:, :width])
+    return values.view("<i8").ravel()
+
+
 def _texts(table: pa.Table) -> list[bytes]:
     return [text.encode() for text in table["text"].to_pylist()]
 
@@ -95,27 +113,25 @@ def _texts(table: pa.Table) -> list[bytes]:
 def _send(table: pa.Table, order: int, parts: int) -> pa.Table:
     """The n-grams of a pack and their counts, a row for each part of the count table."""
     grams = pack_grams(_texts(table), order, parts)
-    short = np.ascontiguousarray(grams.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
     ends = [*grams.starts[1:], len(grams.hashes)]
-    cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(grams.starts, ends)], pa.binary())
+    cut = lambda values, width: pa.array(
+        [_by_byte(values[a:b], width) for a, b in zip(grams.starts, ends)], pa.binary())
     return pa.table({"pack": [table["pack"][0].as_py()] * len(ends), "part": grams.parts[grams.starts],
-                     "grams": cut(short), "counts": cut(grams.counts)})
+                     "grams": cut(grams.hashes, HASH_BYTES), "counts": cut(grams.counts, 8)})
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """One part of the count table: the corpus total of every n-gram that was sent."""
-    sent = np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
-    hashes = np.zeros((len(sent), 8), np.uint8)
-    hashes[:, :HASH_BYTES] = sent
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
-    hashes = hashes.view("<u8").ravel()
-    order = np.argsort(hashes)
+    """One part of the count table: how often all other packs have every n-gram that was sent."""
+    hashes = _from_bytes(table["grams"].to_pylist(), HASH_BYTES)
+    sent = [_from_bytes([own]) for own in table["counts"].to_pylist()]
+    counts, order = np.concatenate(sent), np.argsort(hashes)
     starts = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
-    totals = np.empty(len(counts), np.int64)
-    totals[order] = np.repeat(np.add.reduceat(counts[order], starts), np.diff(np.r_[starts, len(counts)]))
-    ends = np.cumsum([len(c) // 8 for c in table["counts"].to_pylist()])
-    return pa.table({"pack": table["pack"], "part": table["part"], "totals": pa.array(
-        [own.tobytes() for own in np.split(totals, ends[:-1])], pa.binary())})
+    others = np.empty(len(counts), np.int64)
+    others[order] = np.repeat(np.add.reduceat(counts[order], starts), np.diff(np.r_[starts, len(counts)]))
+    others -= counts
+    ends = np.cumsum([len(own) for own in sent])
+    return pa.table({"pack": table["pack"], "part": table["part"], "others": pa.array(
+        [_by_byte(own) for own in np.split(others, ends[:-1])], pa.binary())})
 
 
 def _others(grams: Grams, totals: np.ndarray) -> Iterator[np.ndarray]:
@@ -144,10 +160,10 @@ def word_scores(grams: Grams, totals: np.ndarray) -> np.ndarray:
     return scores + left_out * math.log(DISCOUNT)
 
 
-def _score(table: pa.Table, totals: pa.Table, order: int, parts: int) -> pa.Table:
+def _score(table: pa.Table, others: pa.Table, order: int, parts: int) -> pa.Table:
     grams = pack_grams(_texts(table), order, parts)
-    told = totals.sort_by("part")["totals"].to_pylist()
-    scores = word_scores(grams, np.frombuffer(b"".join(told), np.int64))
+    others = [_from_bytes([own]) for own in others.sort_by("part")["others"].to_pylist()]
+    scores = word_scores(grams, grams.counts + np.concatenate(others))
     sums = np.diff(np.r_[0.0, np.cumsum(scores)][np.r_[0, np.cumsum(grams.lengths)]])
     return pa.table({"doc_id": table["doc_id"], "n_words": grams.lengths, "score": sums})
 
@@ -167,9 +183,9 @@ def score_documents(docs: DataFrame, order: int = ORDER, pack_bytes: int = PACK_
                                     ).repartition(tasks, "pack")
     sent = placed.groupBy("pack").applyInArrow(
         lambda table: _send(table, order, packs), PACKED)
-    totals = sent.repartition(tasks, "part").groupBy("part").applyInArrow(_add_up, TOTALS)
-    return placed.groupBy("pack").cogroup(totals.repartition(tasks, "pack").groupBy("pack")).applyInArrow(
-        lambda table, totals: _score(table, totals, order, packs), SCORES)
+    others = sent.repartition(tasks, "part").groupBy("part").applyInArrow(_add_up, OTHERS)
+    return placed.groupBy("pack").cogroup(others.repartition(tasks, "pack").groupBy("pack")).applyInArrow(
+        lambda table, others: _score(table, others, order, packs), SCORES)
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
