@@ -86,20 +86,19 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     share an id from each other.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias("lines"))
-
-    def passage(line: Column, place: Column) -> Column:
-        found, wrapped = [line], F.length(line) <= WRAPPED_LENGTH
-        for further in range(1, WRAPPED_LINES):
-            after = F.get("lines", place + further)
-            wrapped = wrapped & (F.length(after) <= WRAPPED_LENGTH) & after.rlike(r"[\p{L}\p{N}]")
-            found.append(F.when(wrapped, after))
-        return F.concat_ws(" ", *found)
-
-    return (rows.select("doc_id", "text_key", "lines", F.posexplode("lines").alias("place", "line"))
-            .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
-            .select("doc_id", "text_key", "place",
-                    passage(F.col("line"), F.col("place")).alias("paragraph")))
+    lines = [f"line{i}" for i in range(WRAPPED_LINES)]
+    rows = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias(lines[0]))
+    # Each line is exploded with those after it only, not with the whole text.
+    rows = rows.withColumns({name: F.slice(lines[0], i + 1, F.size(lines[0]))
+                             for i, name in enumerate(lines) if i})
+    rows = rows.select("doc_id", "text_key", F.posexplode(F.arrays_zip(*lines)).alias("place", "own"))
+    found, wrapped = [F.col("own.line0")], F.length("own.line0") <= WRAPPED_LENGTH
+    for name in lines[1:]:
+        after = F.col("own")[name]
+        wrapped = wrapped & (F.length(after) <= WRAPPED_LENGTH) & after.rlike(r"[\p{L}\p{N}]")
+        found.append(F.when(wrapped, after))
+    return (rows.where(F.col("own.line0").rlike(r"[\p{L}\p{N}]"))
+            .select("doc_id", "text_key", "place", F.concat_ws(" ", *found).alias("paragraph")))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
@@ -124,10 +123,14 @@ def train(lines: DataFrame, rows: int = SAMPLE_ROWS):
     mixed = ordinary.where(~kept_out).limit(MIXED_ROWS).select(
         F.substring("paragraph", 1, 200).alias("other"), F.explode(each).alias("own")).select(
             "own.label", F.concat_ws(" ", "own.notice", "other").alias("paragraph"))
-    sample = notices.union(mixed).union(ordinary.where(~kept_out))
-    paired = lambda passages: _hashed(passages.withColumn("pairs", word_pairs(F.col("paragraph"))))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, family="multinomial").fit(paired(sample))
-    known = _families(model, paired(ordinary.where(kept_out))).agg(F.max("probability")).first()[0]
+    passages = (notices.union(mixed).withColumn("kept_out", F.lit(False))
+                .union(ordinary.withColumn("kept_out", kept_out)))
+    # The sample is bounded, and every step of the training is a job over it: one partition is quickest.
+    sample = _hashed(stored(passages.select("label", "kept_out", word_pairs(F.col("paragraph")).alias("pairs"))
+                            .coalesce(1), "licence-sample"))
+    model = LogisticRegression(regParam=1e-3, maxIter=30, family="multinomial").fit(
+        sample.where("not kept_out"))
+    known = _families(model, sample.where("kept_out")).agg(F.max("probability")).first()[0]
     return model, max(0.5, known or 0.0)
 
 
@@ -141,14 +144,28 @@ def _families(model, rows: DataFrame) -> DataFrame:
                                         .cast("int"))))
 
 
-def notice_shares(pairs: Column) -> Column:
-    """Per family, the largest share of a notice whose word pairs are in the passage."""
-    def share(notice: str) -> Column:
-        own = word_pairs(F.lit(notice))
-        return F.size(F.array_intersect(pairs, own)) / F.size(own)
+def notice_pairs(spark: SparkSession) -> list[tuple[str, list[str]]]:
+    """Family and word pairs of each notice."""
+    rows = spark.createDataFrame(NOTICES, "family string, notice string")
+    return [tuple(row) for row in rows.select("family", word_pairs(F.col("notice"))).collect()]
+
+
+def may_hold_notice(pairs: Column, notices: list[tuple[str, list[str]]]) -> Column:
+    """False only if a passage with these word pairs can't hold enough of any notice.
 
+    A passage that holds enough of a notice lacks few of its pairs, so it has
+    one of any that are more than these. The longest are the rarest elsewhere.
+    """
+    telling = {pair for _, own in notices
+               for pair in sorted(own, key=len, reverse=True)[:int(len(own) * (1 - LEAST_SHARE)) + 1]}
+    return F.arrays_overlap(pairs, F.lit(sorted(telling)))
+
+
+def notice_shares(pairs: Column, notices: list[tuple[str, list[str]]]) -> Column:
+    """Per family, the largest share of a notice whose word pairs are in the passage."""
+    share = lambda own: F.size(F.array_intersect(pairs, F.lit(own))) / len(own)
     return F.create_map(*[part for family in FAMILIES[1:] for part in (
-        F.lit(family), F.array_max(F.array(*[share(n) for f, n in NOTICES if f == family])))])
+        F.lit(family), F.array_max(F.array(*[share(own) for f, own in notices if f == family])))])
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -160,13 +177,16 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     lines = paragraphs(docs)
     model, threshold = train(lines)
-    rows = _hashed(lines.withColumn("pairs", word_pairs(F.col("paragraph"))))
+    notices = notice_pairs(docs.sparkSession)
+    paired = lines.select("doc_id", "text_key", "place", word_pairs(F.col("paragraph")).alias("pairs"))
+    rows = _hashed(stored(paired.where(may_hold_notice(F.col("pairs"), notices)), "licence-passages"))
     likely = (_families(model, rows).where(F.col("probability") > threshold)
               .select("doc_id", "text_key", "place", "family", "probability",
-                      notice_shares(F.col("pairs")).alias("shares"))
-              .withColumn("share", F.col("shares")[F.col("family")])
-              .where((F.col("share") >= LEAST_SHARE)
-                     & (F.col("share") >= F.array_max(F.map_values("shares")))))
+                      notice_shares(F.col("pairs"), notices).alias("shares"))
+              .withColumn("share", F.col("shares")[F.col("family")]))
+    # Stored, so that the filter doesn't work out the shares again.
+    likely = stored(likely, "likely-licences").where(
+        (F.col("share") >= LEAST_SHARE) & (F.col("share") >= F.array_max(F.map_values("shares"))))
     key = ["doc_id", "text_key", "family"]
     run = F.col("place") - F.row_number().over(Window.partitionBy(*key).orderBy("place"))
     best = F.max(F.struct("share", "place", "probability")).alias("best")
