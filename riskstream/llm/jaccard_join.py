@@ -7,9 +7,10 @@ The join is exact. It runs in three steps:
    wholly equal, so only sets with an equal part are candidates.
 2. Candidates are put into groups of similar documents, of bounded size. Two
    groups meet if they have a part in common.
-3. Where two groups meet, a token-group matrix bounds the overlap of each
-   document with the union of a few similar ones, and only the members of
-   unions that qualify are compared.
+3. Where two groups meet, those documents that have a part in common with the
+   other group are compared: a token-group matrix bounds the overlap of each
+   with the union of a few similar ones, and only the members of unions that
+   qualify are looked at.
 
 Every link counts for the two documents that it joins. Only links that connect
 something new are kept themselves, so a large group of copies yields about as
@@ -259,7 +260,10 @@ def similar_groups(members: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups of candidates, and the pairs of groups that have a part in common.
+    """Groups of candidates, and for each document the pairs of groups in which it is compared.
+
+    That is its ``own`` group with itself and with every group that has one of
+    the document's parts; its text goes nowhere else.
 
     ``parts`` has one row per document and shared part. Parts of two documents are
     settled by their count. For more frequent ones, each document leaves out
@@ -284,10 +288,11 @@ def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Dat
     members = stored(pairs.union(shared.where(F.col("n") <= FREQUENT).union(left)
                                  .select("part", "doc_id")), "candidates")
     groups = stored(similar_groups(members, sizes), "groups")
-    held = members.join(groups.select("doc_id", "group"), "doc_id").select("part", "group").distinct()
-    other = held.select("part", F.col("group").alias("other"))
-    met = held.join(other, "part").where(F.col("group") <= F.col("other"))
-    return groups, met.select("group", "other").distinct()
+    held = members.join(groups.select("doc_id", "group"), "doc_id")
+    met = held.select("part", F.col("group").alias("met")).distinct()
+    return groups, held.join(met, "part").select(
+        "doc_id", F.col("group").alias("own"), F.least("group", "met").alias("group"),
+        F.greatest("group", "met").alias("other")).distinct()
 
 
 class TokenGroupMatrix:
@@ -441,10 +446,8 @@ def similar_documents(docs: DataFrame, words: int = 5, numerator: int = 4, denom
     groups, met = candidate_groups(parts, kept.select(
         "doc_id", "n_shingles", F.col("own.digest").alias("digests"), F.col("own.n").alias("copies")))
     met = stored(met, "group-pairs")
-    near = stored(rows.join(sized(groups), "doc_id"), "candidate-texts")
-    sides = met.select("group", "other", F.explode(F.array_distinct(F.array("group", "other")))
-                       .alias("own"))
-    work = (sides.join(near.withColumnRenamed("group", "own"), "own")
+    near = stored(rows.join(sized(groups.drop("group")), "doc_id"), "candidate-texts")
+    work = (near.join(sized(met), "doc_id")
             .select("group", "other", "own", "doc_id", "text", "digests", "copies")
             .repartition("group", "other").sortWithinPartitions("group", "other"))
     found = stored(work.mapInPandas(partial(_compare, **setting),

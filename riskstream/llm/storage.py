@@ -23,6 +23,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 def prepare(spark: SparkSession) -> None:
     apply_engine_conf(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    # Jobs store the result of every step, so its shuffle files can go as soon as it ends.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -181,6 +181,20 @@ def test_toxicity_is_learnt_and_generalises(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[2000] == scores[2001]
 
 
+def test_near_copies_are_compared_only_where_they_share_a_part(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 1)
+    owners = {256: [1, 2, 3], 512: [3, 4], 768: [4, 5, 6]}
+    parts = spark.createDataFrame([(p, d) for p, own in owners.items() for d in own], "part long, doc_id long")
+    sizes = spark.createDataFrame([(d, 5, [b"x"], [1]) for d in range(1, 7)],
+                                  "doc_id long, n_shingles long, digests array<binary>, copies array<long>")
+    groups, met = jaccard_join.candidate_groups(parts, sizes)
+    group = {r.doc_id: r.group for r in groups.collect()}
+    wanted = {(d, group[d], *sorted((group[d], group[e])))
+              for own in owners.values() for d in own for e in own}
+    assert len(set(group.values())) > 2
+    assert {(r.doc_id, r.own, r.group, r.other) for r in met.collect()} == wanted
+
+
 def test_secrets_by_owner(spark):
     live, example = "deadbeef" * 4, "Example0Example0"
     texts = [f'Token = "{live}" and', f"password: {example}", f"PASSWD={example}", None,
