@@ -181,6 +181,21 @@ def test_toxicity_is_learnt_and_generalises(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[2000] == scores[2001]
 
 
+def test_toxicity_is_learnt_from_every_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_ROWS", 2000)
+    pick = random.Random(6)
+    texts = [" ".join(f"the{pick.randrange(300)}" for _ in range(8)) + " grunk" * (i % 4 == 0)
+             for i in range(10_000)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(10_000)], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    used = [i for i in range(10_000) if crc32(str(i).encode()) % 3 != 1]
+    shards, count, rows = toxicity.labelled_shards(docs, labels)
+    assert count > 2 and rows == len(used)
+    assert sorted(r.doc_id for r in shards.select("doc_id").collect()) == used
+    scores = toxicity.score_documents(docs, toxicity.train_classifier(docs, labels)).collect()
+    assert sum((r.score >= toxicity.THRESHOLD) == (r.doc_id % 4 == 0) for r in scores) > 9900
+
+
 def test_near_copies_are_compared_only_where_they_share_a_part(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 1)
     owners = {256: [1, 2, 3], 512: [3, 4], 768: [4, 5, 6]}
