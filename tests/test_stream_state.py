@@ -1,6 +1,7 @@
 """Jobs that keep state between micro-batches give what one pass over all rows gives."""
 
 import json
+from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
 
@@ -11,7 +12,7 @@ from riskstream.operators import decode, history, reports
 from riskstream.operators.linked_accounts import linked_account_groups
 from riskstream.schemas import MESSAGE_SCHEMA
 from riskstream.sources.committed import CommittedTables
-from riskstream.streaming import current, features, velocity
+from riskstream.streaming import current, features, scoring, velocity
 
 START = datetime(2025, 9, 1)
 
@@ -130,3 +131,18 @@ def test_linked_accounts(spark):
     found = {r.user_id: tuple(r)[1:] for r in linked_account_groups(valid, chargebacks).collect()}
     assert found == {"a": ("a", 2, 1), "b": ("a", 2, 1), "c": ("c", 2, 0), "d": ("c", 2, 0),
                      **{user: ("i", 3, 1) for user in "ijk"}}
+
+
+def test_replayed_batches_share_a_commit_and_keep_their_rules(spark, messages, scratch):
+    number = F.floor(F.col("offset") / 20).cast("long")
+    replayed = messages.withColumns({"checkpoint_id": F.lit("old"), "batch_id": number, "batch_seq": number + 1})
+    job = scoring.ScoringJob(CommittedTables(spark, f"{scratch}/replayed"), "new", None, None)
+    job.process_batch(replayed, 0)
+    job.process_batch(replayed.where("offset < 40"), 1)
+    found = scoring.read_scored(job.tables).collect()
+    assert job.tables.last == 1 and len(found) == decode.valid_transactions(
+        decode.decode_messages(messages)).count()
+    sizes = Counter((r.offset // 20, r.user_id) for r in found)
+    assert {r.fraud_rapid_txn for r in found} == {0, 1}
+    assert all((r.checkpoint_id, r.batch_id) == ("old", r.offset // 20) for r in found)
+    assert all(r.fraud_rapid_txn == (sizes[r.batch_id, r.user_id] > 3) for r in found)
