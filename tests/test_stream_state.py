@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -146,3 +147,33 @@ def test_replayed_batches_share_a_commit_and_keep_their_rules(spark, messages, s
     assert {r.fraud_rapid_txn for r in found} == {0, 1}
     assert all((r.checkpoint_id, r.batch_id) == ("old", r.offset // 20) for r in found)
     assert all(r.fraud_rapid_txn == (sizes[r.batch_id, r.user_id] > 3) for r in found)
+
+
+def test_partitions_grow_with_the_micro_batch(spark, monkeypatch):
+    from riskstream import session
+
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 100)
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    rows = spark.range(0, 5000, 1, 1).selectExpr("0 as partition", "id as offset")
+    with session.spread_batch(rows, spark) as spread:
+        assert spread.rdd.getNumPartitions() == 50 == int(spark.conf.get(name))
+        assert max(spread.rdd.glom().map(len).collect()) < 200
+        assert spread.count() == 5000
+    with session.spread_batch(rows.limit(10), spark) as spread:
+        assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(name) == usual
+
+
+def test_small_state_has_few_partitions(spark, messages, scratch):
+    from riskstream.streaming import streams
+
+    messages.write.parquet(f"{scratch}/log")
+    streams.start_cumulative_profiles(
+        spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/log"), f"{scratch}/out",
+        f"{scratch}/checkpoint", state_partitions=3).awaitTermination()
+    state = [path.name for path in Path(scratch, "checkpoint/state/0").iterdir() if path.name.isdigit()]
+    assert sorted(state) == ["0", "1", "2"]
+    valid = decode.valid_transactions(decode.decode_messages(messages))
+    found = streams.read_cumulative_profiles(spark, f"{scratch}/out").agg(F.sum("txn_count")).first()[0]
+    assert found == valid.count()
