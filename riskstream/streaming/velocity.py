@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskstream.operators import decode, history
 from riskstream.schemas import schema_of
+from riskstream.session import spread_batch
 from riskstream.sources.committed import CommittedTables
 
 ON_TIME_SECONDS = 3600
@@ -43,6 +44,10 @@ class VelocityJob:
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         if batch_id <= self.tables.info.get("batch_id", -1):
             return
+        with spread_batch(messages, self.tables.spark) as rows:
+            self._process(rows, batch_id)
+
+    def _process(self, messages: DataFrame, batch_id: int) -> None:
         messages = messages.persist()
         try:
             read = dict(self.tables.info.get("read_to", {}))
