@@ -41,6 +41,8 @@ from riskstream.llm.word_hashes import mix, shingle_sets
 
 #: Most frequent equal parts that a document may leave out of the search.
 SPARE_PARTS = 3
+#: Equal parts that two similar documents have at least, less one in case two of them get one number.
+NEEDED_PARTS = SPARE_PARTS
 #: Documents with an equal part from which on it counts as frequent.
 FREQUENT = 32
 #: Shingles of all members of a group, about; it bounds what a task holds.
@@ -259,7 +261,8 @@ def similar_groups(members: DataFrame, sizes: DataFrame) -> DataFrame:
         F.when(F.col("pieces") > 1, large).otherwise(small).alias("group"))
 
 
-def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def candidate_groups(parts: DataFrame, sizes: DataFrame, least: int = 1
+                     ) -> tuple[DataFrame, DataFrame]:
     """Groups of candidates, and for each document the pairs of groups in which it is compared.
 
     That is its ``own`` group with itself and with every group that has one of
@@ -271,28 +274,37 @@ def candidate_groups(parts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Dat
     than these; passages found in many documents then bring none together.
     Similar documents share many parts at once. Of the less frequent parts with
     the very same documents, which a hash of their ids tells, one is enough.
+
+    Partners have at least ``least`` parts in common, so a document without
+    frequent parts is only compared with groups that share as many with it. In a
+    large corpus, most documents have a part in common with some other by chance.
     """
     counted = stored(parts.groupBy("part").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         F.bit_xor(F.xxhash64("doc_id")).alias("owners"))
         .where("n > 1").groupBy("n", "low", "high", "owners", F.when(F.col("n") > FREQUENT, F.col("part")))
-        .agg(F.min("part").alias("part")).select("part", "n", "low", "high"), "equal-parts")
+        .agg(F.min("part").alias("part"), F.count(F.lit(1)).alias("same"))
+        .select("part", "n", "same", "low", "high"), "equal-parts")
     pairs = counted.where("n = 2").select(
-        "part", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id"))
-    shared = stored(parts.join(sized(counted.where("n > 2").select("part", "n")), "part"),
+        "part", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id"), "n", "same")
+    several = parts.join(sized(counted.where("n > 2").select("part", "n", "same")), "part")
+    own = Window.partitionBy("doc_id")
+    shared = stored(pairs.unionByName(several)
+                    .withColumn("needed", F.when(F.max("n").over(own) > FREQUENT, 1).otherwise(least))
+                    .withColumn("all", F.sum("same").over(own)).where("all >= needed").drop("all"),
                     "frequent-parts")
     most = Window.partitionBy("doc_id", F.col("part").bitwiseAND(255)).orderBy(
         F.desc("n"), F.desc("part"))
     left = (shared.where(F.col("n") > FREQUENT).withColumn("place", F.row_number().over(most))
             .where(F.col("place") > SPARE_PARTS).drop("place"))
-    members = stored(pairs.union(shared.where(F.col("n") <= FREQUENT).union(left)
-                                 .select("part", "doc_id")), "candidates")
-    groups = stored(similar_groups(members, sizes), "groups")
+    members = stored(shared.where(F.col("n") <= FREQUENT).union(left).drop("n"), "candidates")
+    groups = stored(similar_groups(members.select("part", "doc_id"), sizes), "groups")
     held = members.join(groups.select("doc_id", "group"), "doc_id")
-    met = held.select("part", F.col("group").alias("met")).distinct()
-    return groups, held.join(met, "part").select(
+    met = held.groupBy("part", F.col("group").alias("met")).agg(F.count(F.lit(1)).alias("holders"))
+    return groups, held.join(met, "part").where("group <> met or holders >= least(needed, 2)").groupBy(
         "doc_id", F.col("group").alias("own"), F.least("group", "met").alias("group"),
-        F.greatest("group", "met").alias("other")).distinct()
+        F.greatest("group", "met").alias("other"), "needed").agg(F.sum("same").alias("common")).where(
+        "common >= needed").drop("common", "needed")
 
 
 class TokenGroupMatrix:
@@ -444,9 +456,12 @@ def similar_documents(docs: DataFrame, words: int = 5, numerator: int = 4, denom
                 F.max("n_shingles").alias("n_shingles"),
                 F.collect_set(F.struct("digest", F.coalesce("n", F.lit(1)).alias("n"))).alias("own")))
     groups, met = candidate_groups(parts, kept.select(
-        "doc_id", "n_shingles", F.col("own.digest").alias("digests"), F.col("own.n").alias("copies")))
+        "doc_id", "n_shingles", F.col("own.digest").alias("digests"), F.col("own.n").alias("copies")),
+        NEEDED_PARTS)
     met = stored(met, "group-pairs")
-    near = stored(rows.join(sized(groups.drop("group")), "doc_id"), "candidate-texts")
+    groups = groups.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    near = stored(rows.join(sized(stored(groups.drop("group"), "compared-documents")), "doc_id"),
+                  "candidate-texts")
     work = (near.join(sized(met), "doc_id")
             .select("group", "other", "own", "doc_id", "text", "digests", "copies")
             .repartition("group", "other").sortWithinPartitions("group", "other"))

@@ -210,6 +210,16 @@ def test_near_copies_are_compared_only_where_they_share_a_part(spark, monkeypatc
     assert {(r.doc_id, r.own, r.group, r.other) for r in met.collect()} == wanted
 
 
+def test_documents_with_one_part_in_common_by_chance_are_not_compared(spark):
+    owners = {256: [1, 2], 512: [2, 3], **{256 * p: [4, 5] for p in range(3, 7)},
+              **{256 * p: [6, 7, 8] for p in range(7, 11)}}
+    parts = spark.createDataFrame([(p, d) for p, own in owners.items() for d in own], "part long, doc_id long")
+    sizes = spark.createDataFrame([(d, 5, [b"x"], [1]) for d in range(1, 9)],
+                                  "doc_id long, n_shingles long, digests array<binary>, copies array<long>")
+    met = jaccard_join.candidate_groups(parts, sizes, jaccard_join.NEEDED_PARTS)[1]
+    assert {r.doc_id for r in met.collect()} == {4, 5, 6, 7, 8}
+
+
 def test_secrets_by_owner(spark):
     live, example = "deadbeef" * 4, "Example0Example0"
     texts = [f'Token = "{live}" and', f"password: {example}", f"PASSWD={example}", None,
