@@ -15,7 +15,9 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _U64 = np.uint64
-_BLOCK = 1 << 20
+#: Bytes of text that are hashed at once. Each takes some 100 bytes of memory meanwhile, and
+#: more in what callers derive from it, in every worker of an executor.
+_BLOCK = 1 << 18
 
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -68,7 +70,7 @@ _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 def hash_words(texts: Sequence[bytes], separators: np.ndarray = WHITE_SPACE,
                prefixes: Sequence[int] = ()) -> Iterator[Words]:
-    """Word hashes of ``texts`` in order, about a megabyte of text at a time.
+    """Word hashes of ``texts`` in order, about a quarter of a megabyte at a time.
 
     A longer text comes alone and is hashed in pieces cut between words.
     """

@@ -26,8 +26,13 @@ from tokenizers import Tokenizer
 from riskstream.llm.storage import read_corpus, texts
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Finished words that a worker keeps; beyond it, it starts afresh.
-MAX_WORDS = 400_000
+#: Finished words that a worker keeps; beyond it, only those that the next texts have again stay.
+#: A word takes about 200 bytes, and an executor has several workers.
+MAX_WORDS = 200_000
+#: Pairs of tokens of which a worker remembers whether they can meet.
+MAX_PAIRS = 200_000
+#: Characters of text that are encoded at once, about.
+BLOCK_CHARS = 500_000
 
 #: The tokenizer's split pattern, for text in which every space is U+0020.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^ \p{L}\p{N}]+")
@@ -175,15 +180,26 @@ class WordTrieEncoder:
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        out, start, held = [], 0, 0
+        for end, text in enumerate(batch, 1):
+            held += len(text)
+            if held >= BLOCK_CHARS or end == len(batch):
+                out += self._encode_block(batch[start:end])
+                start, held = end, 0
+        return out
+
+    def _encode_block(self, batch: list[str]) -> list[bytes]:
         parts = []
         for text in batch:
             pieces = self.special_pattern.split(text) if "<|" in text else [text]
             parts.append([[piece] if i % 2 else self.split(piece)
                           for i, piece in enumerate(pieces)])
+        wanted = set().union(*(words for part in parts for words in part[::2]))
         if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        new = set().union(*(words for part in parts for words in part[::2]))
-        self.add_words(new.difference(self.words))
+            self.words = {word: self.words[word] for word in wanted & self.words.keys()}
+        if len(self.fits) > MAX_PAIRS:
+            self.fits.clear()
+        self.add_words(wanted.difference(self.words))
         known, out = self.words.__getitem__, []
         for part in parts:
             out.append(b"".join(
